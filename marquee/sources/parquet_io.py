@@ -32,3 +32,11 @@ def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
     if schema:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
