@@ -44,10 +44,14 @@ def build_clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parquet_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write movie_records twice to one folder; only the second write remains."""
+    """Write movie_records twice to one folder and read it back.
+
+    The second write replaces the first, so the folder holds movie_records
+    exactly once; an appending writer would double every row.
+    """
     target = os.path.join(new_run_dir(spark, "parquet-write"), "movie_records")
     records = tables.movie_records(spark, tables_dir)
-    write_parquet_safe(records.limit(1), target)
+    write_parquet_safe(records, target)
     write_parquet_safe(records, target)
     return read_parquet(spark, target)
 
