@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import clean, fetch_replay
-from marquee.plans import ingest
+from marquee.plans import ingest, resume
 from marquee.plans.etl import preprocess
 from marquee.schemas import RAW_COLUMNS
 from marquee.session import new_run_dir
@@ -31,7 +33,10 @@ def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.read_ingest_inputs(spark, tables_dir).rejected
+    """Write the quarantine of rejected payloads with their reasons and read it back."""
+    target = os.path.join(new_run_dir(spark, "quarantine"), "rejected_records")
+    write_parquet_safe(ingest.read_ingest_inputs(spark, tables_dir).rejected, target)
+    return read_parquet(spark, target)
 
 
 def typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,10 +74,17 @@ def refetch_failed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests a restarted ingest still has to fetch: none of their attempts landed."""
-    pending = fetch_replay.never_tried(tables.fetch_requests(spark, tables_dir),
-                                       tables.movie_responses(spark, tables_dir))
-    return pending.select("request_id", "run_id", "movie_id")
+    """Run a resumable ingest session over the landed responses and list what is still pending.
+
+    The session records every request with a landed attempt; the pending
+    requests are the ones a restarted fetcher must still fetch, and a
+    further session would load only those.
+    """
+    store = new_run_dir(spark, "resumable-ingest")
+    requests = tables.fetch_requests(spark, tables_dir)
+    resume.run_session(spark, requests, tables.movie_responses(spark, tables_dir),
+                       tables.credit_responses(spark, tables_dir), store)
+    return resume.pending_requests(spark, requests, store).select("request_id", "run_id", "movie_id")
 
 
 def fetch_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

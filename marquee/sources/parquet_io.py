@@ -26,12 +26,13 @@ def write_parquet_safe(df: DataFrame, path: str, compression: str = "gzip",
         raise ParquetWriteError(f"Parquet write failed for folder {path}: {exc}") from exc
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a stored table; the schema comes from the files unless given."""
+def read_parquet(spark: SparkSession, path: str | list[str], schema: str | None = None) -> DataFrame:
+    """Read a stored table (one folder or several); the schema comes from the files unless given."""
     reader = spark.read
     if schema:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    paths = [path] if isinstance(path, str) else list(path)
+    return reader.parquet(*paths)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -40,3 +41,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+def committed_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` whose write job committed (``_SUCCESS`` present)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = []
+    for status in fs.listStatus(p):
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            names.append(status.getPath().getName())
+    return sorted(names)

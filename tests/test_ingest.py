@@ -155,3 +155,29 @@ def test_refresh_catalog_end_to_end(spark, case, tmp_path):
     con.execute(f"CREATE OR REPLACE VIEW movie_records AS SELECT * FROM read_parquet('{tmp_path}/movie_records.parquet')")
     want = duck_rows(con, reference_sql("clean_catalog"))
     assert_same_rows(spark_rows(iq.refresh_catalog_end_to_end(spark, d)), want, rel=1e-6)
+
+
+def test_resumed_ingest_equals_one_uninterrupted_ingest(spark, case, tmp_path):
+    """Stop after the first runs' responses landed, resume over everything: nothing lost or loaded twice."""
+    from pyspark.sql import functions as F
+
+    from marquee.plans import resume
+    from marquee.sources.tables import credit_responses, fetch_requests, movie_responses
+    d, expected = case
+    requests, movie, credit = fetch_requests(spark, d), movie_responses(spark, d), credit_responses(spark, d)
+    store = str(tmp_path / "store")
+    # The fetcher stopped after the first half of the runs: only their requests have landed.
+    first_runs = requests.filter(F.col("run_id") <= F.lit(int(requests.agg(F.max("run_id")).first()[0]) // 2))
+    early = first_runs.select("request_id")
+    resume.run_session(spark, requests, movie.join(early, "request_id", "left_semi"),
+                       credit.join(early, "request_id", "left_semi"), store)
+    pending = resume.pending_requests(spark, requests, store)
+    assert pending.join(early, "request_id", "left_semi").join(movie, "request_id", "left_semi").count() == 0
+    resume.run_session(spark, requests, movie, credit, store)
+    resume.run_session(spark, requests, movie, credit, store)
+    loaded = resume.loaded_records(spark, store)
+    assert loaded.count() == loaded.select("request_id").distinct().count()
+    assert_same_rows(spark_rows(loaded), _typed_expected(expected), rel=1e-6)
+    still = resume.pending_requests(spark, requests, store)
+    assert_same_rows(spark_rows(still.select("request_id")),
+                     spark_rows(requests.join(movie, "request_id", "left_anti").select("request_id")))
