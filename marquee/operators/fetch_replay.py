@@ -44,24 +44,28 @@ def replay_outcomes(requests: DataFrame, responses: DataFrame, max_attempts: int
 
     Columns: request_id, run_id, movie_id, requested_at, attempts, http_status,
     payload (the ending body's JSON text, NULL unless the call ended with a
-    non-empty JSON body),
+    non-empty JSON body), payload_v (the same parsed to Variant),
     fetched_at (of the ending attempt), landed (any attempt landed),
     retries and wait_seconds (back-off before the ending attempt).
     """
-    att = landed_attempts(responses, max_attempts)
     status = F.col("http_status")
-    v = F.try_parse_json(F.col("body"))
-    ok200 = (status == 200) & v.isNotNull()
+    # Only 200 bodies are parsed, once; the Variant of the ending attempt is
+    # carried along so later stages need not parse the payload again.
+    att = landed_attempts(responses, max_attempts).withColumn(
+        "_v", F.when(status == 200, F.try_parse_json(F.col("body"))))
+    ok200 = F.col("_v").isNotNull()
     terminal = ok200 | (status.between(400, 499) & (status != 429))
     has_record = ok200 & ~F.coalesce(F.col("body").rlike(_EMPTY_JSON), F.lit(False))
     a = F.col("attempt")
     flagged = att.select(
         "request_id", "attempt", "http_status", "fetched_at",
         F.when(has_record, F.col("body")).alias("_payload"),
+        F.when(has_record, F.col("_v")).alias("_payload_v"),
         F.when(terminal, a).otherwise(F.lit(1000) - a).alias("_end_key"),
         retry_wait(a, status, F.col("retry_after")).alias("_wait"),
     )
-    aggs = [F.min_by(F.struct("attempt", "http_status", "fetched_at", "_payload"), F.col("_end_key")).alias("_end")]
+    aggs = [F.min_by(F.struct("attempt", "http_status", "fetched_at", "_payload", "_payload_v"),
+                     F.col("_end_key")).alias("_end")]
     for k in range(1, max_attempts + 1):
         aggs.append(F.count_if(a == k).alias(f"_c{k}"))
         aggs.append(F.sum(F.when(a == k, F.col("_wait"))).alias(f"_w{k}"))
@@ -77,6 +81,7 @@ def replay_outcomes(requests: DataFrame, responses: DataFrame, max_attempts: int
         attempts.cast("int").alias("attempts"),
         F.col("_end.http_status").alias("http_status"),
         F.col("_end._payload").alias("payload"),
+        F.col("_end._payload_v").alias("payload_v"),
         F.col("_end.fetched_at").alias("fetched_at"),
         wait.alias("wait_seconds"),
     )
@@ -84,7 +89,7 @@ def replay_outcomes(requests: DataFrame, responses: DataFrame, max_attempts: int
     return joined.select(
         "request_id", "run_id", "movie_id", "requested_at",
         F.coalesce(F.col("attempts"), F.lit(0)).alias("attempts"),
-        "http_status", "payload", "fetched_at",
+        "http_status", "payload", "payload_v", "fetched_at",
         F.col("attempts").isNotNull().alias("landed"),
         F.greatest(F.coalesce(F.col("attempts"), F.lit(0)) - 1, F.lit(0)).alias("retries"),
         F.coalesce(F.col("wait_seconds"), F.lit(0).cast("bigint")).alias("wait_seconds"),
@@ -107,11 +112,11 @@ def backfill(outcomes: DataFrame, credit_outcomes: DataFrame) -> DataFrame:
     dropped. Payloads that are not JSON objects pass unchanged, for the
     validator to reject.
     """
-    fetched = outcomes.filter(F.col("payload").isNotNull()).withColumn("_v", F.parse_json("payload"))
+    fetched = outcomes.filter(F.col("payload").isNotNull()).withColumnRenamed("payload_v", "_v")
     p = F.col("_v")
     needs = is_object(p) & ~is_object(p, "$.credits")
     credits = credit_outcomes.filter(F.col("payload").isNotNull()).select(
-        "request_id", F.parse_json("payload").alias("_credits"))
+        "request_id", F.col("payload_v").alias("_credits"))
     j = fetched.withColumn("_needs", needs).join(credits, "request_id", "left")
     kept = j.filter(~F.col("_needs") | F.col("_credits").isNotNull())
     entries = F.try_variant_get(p, "$", "map<string,variant>")

@@ -16,6 +16,12 @@ from marquee.sources import tables
 from marquee.sources.parquet_io import read_parquet, write_parquet_safe
 
 
+def _stored_verdicts(spark: SparkSession, tables_dir: str) -> ingest.StoredVerdicts:
+    """Replay, backfill and validate once into a fresh folder; the stored verdicts feed the reports."""
+    path = os.path.join(new_run_dir(spark, "ingest-verdicts"), "verdicts")
+    return ingest.read_ingest_inputs(spark, tables_dir).store(spark, path)
+
+
 def fetch_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: attempts used, final status and payload text."""
     o = fetch_replay.replay_outcomes(tables.fetch_requests(spark, tables_dir), tables.movie_responses(spark, tables_dir))
@@ -35,12 +41,12 @@ def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the quarantine of rejected payloads with their reasons and read it back."""
     target = os.path.join(new_run_dir(spark, "quarantine"), "rejected_records")
-    write_parquet_safe(ingest.read_ingest_inputs(spark, tables_dir).rejected, target)
+    write_parquet_safe(_stored_verdicts(spark, tables_dir).rejected, target)
     return read_parquet(spark, target)
 
 
 def typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.read_ingest_inputs(spark, tables_dir).typed.drop("fetched_at")
+    return _stored_verdicts(spark, tables_dir).typed.drop("fetched_at")
 
 
 def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,12 +68,13 @@ def refetch_failed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose latest request loaded nothing and did not end in 404."""
     requests = tables.fetch_requests(spark, tables_dir)
     frames = ingest.read_ingest_inputs(spark, tables_dir)
+    stored = _stored_verdicts(spark, tables_dir)
     latest = requests.groupBy("movie_id").agg(
         F.max_by(F.struct("request_id", "run_id"), F.struct("requested_at", "request_id")).alias("_l"))
     latest = latest.select("movie_id", F.col("_l.request_id").alias("last_request_id"),
                            F.col("_l.run_id").alias("last_run_id"))
     status = frames.outcomes.select(F.col("request_id").alias("last_request_id"), "http_status")
-    loaded = frames.typed.select(F.col("request_id").alias("last_request_id"))
+    loaded = stored.typed.select(F.col("request_id").alias("last_request_id"))
     j = latest.join(status, "last_request_id", "left").join(loaded, "last_request_id", "left_anti")
     return j.filter(~F.coalesce(F.col("http_status") == 404, F.lit(False))).select(
         "movie_id", "last_request_id", "last_run_id")
@@ -94,7 +101,7 @@ def fetch_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_snapshot_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per movie id: the most recently fetched valid record (ties by larger request)."""
-    t = ingest.read_ingest_inputs(spark, tables_dir).typed.filter(F.col("id").isNotNull())
+    t = _stored_verdicts(spark, tables_dir).typed.filter(F.col("id").isNotNull())
     latest = clean.dedupe_latest(t, ["id"], ["fetched_at", "request_id"])
     return latest.select(*RAW_COLUMNS, "fetched_at")
 

@@ -20,6 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import validate
 from marquee.plans.ingest import ingest_frames
 from marquee.schemas import RAW_COLUMNS
 from marquee.sources.parquet_io import committed_subfolders, read_parquet, write_parquet_safe
@@ -43,13 +44,15 @@ def session_outcomes(requests: DataFrame, movie_responses: DataFrame, credit_res
     """Per request with a landed attempt: outcome, typed record, payload and errors."""
     frames = ingest_frames(requests, movie_responses, credit_responses)
     landed = frames.outcomes.filter("landed").select("request_id", "run_id", "movie_id")
-    verdicts = frames.verdicts.select("request_id", "valid", "payload", "errors")
-    typed = frames.typed.drop("fetched_at")
-    j = landed.join(verdicts, "request_id", "left").join(typed, "request_id", "left")
-    outcome = (F.when(F.col("valid"), F.lit("loaded")).when(~F.col("valid"), F.lit("rejected"))
-                .otherwise(F.lit("failed")))
+    # Typed values are read from every verdict and masked, not filtered, so
+    # no filter on ``valid`` is pushed below the validation.
+    verdicts = validate.typed(frames.verdicts, keep=("request_id", "valid", "payload", "errors"))
+    j = landed.join(verdicts, "request_id", "left")
+    valid = F.col("valid")
+    outcome = F.when(valid, F.lit("loaded")).when(~valid, F.lit("rejected")).otherwise(F.lit("failed"))
     return j.select("request_id", "run_id", "movie_id", outcome.alias("outcome"),
-                    F.when(~F.col("valid"), F.col("payload")).alias("payload"), "errors", *RAW_COLUMNS)
+                    F.when(~valid, F.col("payload")).alias("payload"), "errors",
+                    *[F.when(valid, F.col(c)).alias(c) for c in RAW_COLUMNS])
 
 
 def run_session(spark: SparkSession, requests: DataFrame, movie_responses: DataFrame,

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Codec of intermediate tables a job writes and reads back itself; final
+# tables use the caller's codec (gzip by default).
+INTERMEDIATE_COMPRESSION = "zstd"
+
+
 class ParquetWriteError(RuntimeError):
     """A table could not be written; the message names the target folder."""
 
