@@ -74,6 +74,20 @@ def dedupe_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     return out.select(*cols)
 
 
+def latest_values(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key: each column's value from the row with the largest ``order_by``.
+
+    Every column is its own ``max_by`` aggregate. The optimizer therefore
+    drops the columns a query never reads, and the scan and the shuffle
+    carry only the rest. Partial aggregation combines a hot key map-side.
+    The order columns must single out one row per key, or tie only on
+    identical rows.
+    """
+    order = F.struct(*[F.col(c) for c in order_by])
+    aggs = [F.max_by(F.col(c), order).alias(c) for c in columns]
+    return df.groupBy(*keys).agg(*aggs)
+
+
 def require_keys(df: DataFrame, columns: Sequence[str] = ("id", "title")) -> DataFrame:
     cond = F.lit(True)
     for c in columns:

@@ -2,7 +2,9 @@
 
 Stage order matters and follows the catalog's definition: flatten and type
 every record, keep the latest record per (32-bit) id, then drop records
-without id or title, keep released movies, and drop sparse records.
+without id or title, keep released movies, and drop sparse records. The row
+rules are evaluated on every record before the deduplication; only the
+surviving record's verdict counts, which is the same as filtering after it.
 """
 
 from __future__ import annotations
@@ -45,25 +47,6 @@ def derive_columns(raw: DataFrame, id_type: str = "int") -> DataFrame:
     return df
 
 
-def dedupe_by_derived_id(raw: DataFrame, order_by: Sequence[str], id_type: str = "int") -> DataFrame:
-    """Latest record per derived id, with ``_n_raw`` rows folded into each survivor.
-
-    Deduplicating the raw rows before deriving columns sends fewer rows
-    through the derivations; the derived id is a pure function of the row,
-    so the result is the same.
-    """
-    keyed = raw.withColumn("_key", F.col("id").try_cast(id_type))
-    cols = [c for c in keyed.columns if c != "_key"]
-    rest = [c for c in cols if c not in order_by]
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)], *[F.col(c) for c in rest])
-    agg = keyed.groupBy("_key").agg(F.max(packed).alias("_r"), F.count(F.lit(1)).alias("_n_raw"))
-    return agg.select(
-        *[F.col("_r").getField(f"_o{i}").alias(c) for i, c in enumerate(order_by)],
-        *[F.col("_r").getField(c).alias(c) for c in rest],
-        "_n_raw",
-    ).select(*cols, "_n_raw")
-
-
 def row_rule_flags(derived: DataFrame, config: PipelineConfig = DEFAULT) -> DataFrame:
     """Add the three row-rule verdicts as boolean columns."""
     counted = clean.non_null_count(SPARSE_RULE_COLUMNS, derived)
@@ -74,33 +57,46 @@ def row_rule_flags(derived: DataFrame, config: PipelineConfig = DEFAULT) -> Data
     })
 
 
+def rule_verdicts(raw: DataFrame, id_type: str = "int", config: PipelineConfig = DEFAULT) -> DataFrame:
+    """Every raw record flattened, typed and cleaned, with its row-rule verdict ``_ok``.
+
+    The verdict is a pure function of the record, so computing it before
+    deduplication gives the same result as after, and lets the shuffle
+    carry one boolean instead of the columns the rules read.
+    """
+    flagged = row_rule_flags(derive_columns(raw, id_type), config)
+    return flagged.withColumn("_ok", F.col("_keys_ok") & F.col("_released") & F.col("_dense"))
+
+
 def preprocess(raw: DataFrame, order_by: Sequence[str] = ("loaded_at",), id_type: str = "int",
                config: PipelineConfig = DEFAULT, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Raw records to the clean catalog, one row per surviving id.
 
-    ``order_by`` picks the survivor per id (largest wins); ``extra_columns``
-    carries further columns of the surviving record (such as the raw
-    ``credits``) after the 22 catalog columns.
+    Per (typed) id the record with the largest ``order_by`` survives, and it
+    is kept when it passes the row rules (id and title present, released,
+    enough known values). ``extra_columns`` carries further columns of the
+    surviving record, such as the raw ``credits``, after the 22 catalog
+    columns.
     """
-    survivors = dedupe_by_derived_id(raw, order_by, id_type).drop("_n_raw")
-    derived = derive_columns(survivors, id_type)
-    df = clean.require_keys(derived)
-    df = clean.filter_released(df)
-    df = clean.drop_sparse_rows(df, config.min_non_null, SPARSE_RULE_COLUMNS)
-    return df.select(*CATALOG_COLUMNS, *extra_columns)
+    rows = rule_verdicts(raw, id_type, config)
+    values = [c for c in CATALOG_COLUMNS if c != "id"] + list(extra_columns) + ["_ok"]
+    latest = clean.latest_values(rows, ["id"], order_by, values)
+    return latest.filter(F.col("_ok")).select(*CATALOG_COLUMNS, *extra_columns)
 
 
 def preprocess_audit(raw: DataFrame, order_by: Sequence[str] = ("loaded_at",), id_type: str = "int",
                      config: PipelineConfig = DEFAULT) -> DataFrame:
     """One row of counts after each cleaning stage, from a single pass."""
-    survivors = dedupe_by_derived_id(raw, order_by, id_type)
-    flagged = row_rule_flags(derive_columns(survivors, id_type), config)
-    keys_ok = F.col("_keys_ok")
-    released = keys_ok & F.col("_released")
-    return flagged.agg(
+    rows = row_rule_flags(derive_columns(raw, id_type), config)
+    verdict = F.struct("_keys_ok", "_released", "_dense")
+    order = F.struct(*[F.col(c) for c in order_by])
+    per_id = rows.groupBy("id").agg(F.max_by(verdict, order).alias("_v"), F.count(F.lit(1)).alias("_n_raw"))
+    keys_ok = F.col("_v._keys_ok")
+    released = keys_ok & F.col("_v._released")
+    return per_id.agg(
         F.coalesce(F.sum("_n_raw"), F.lit(0)).cast("bigint").alias("raw_rows"),
         F.count(F.lit(1)).alias("after_dedupe"),
         F.count_if(keys_ok).alias("after_require_keys"),
         F.count_if(released).alias("after_released"),
-        F.count_if(released & F.col("_dense")).alias("clean_rows"),
+        F.count_if(released & F.col("_v._dense")).alias("clean_rows"),
     )
