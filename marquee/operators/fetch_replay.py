@@ -17,20 +17,16 @@ from pyspark.sql import functions as F
 _EMPTY_JSON = r'^\s*(null|false|-?0+(\.0+)?([eE][+-]?[0-9]+)?|""|\{\s*\}|\[\s*\])\s*$'
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def landed_attempts(responses: DataFrame, max_attempts: int = 5) -> DataFrame:
     """Counted attempts: each response_id once, attempt numbers 1..max.
 
     Rows are hash-partitioned by request_id first; copies of one response
     share its request, so the duplicate drop and the per-request aggregate
-    that follows both reuse this one shuffle.
+    that follows both reuse this one shuffle. The partition count is left to
+    the session (and adaptive execution), not fixed here.
     """
     counted = responses.filter(F.col("attempt").between(1, max_attempts))
-    return (counted.repartition(_partitions(responses), "request_id")
-                   .dropDuplicates(["request_id", "response_id"]))
+    return counted.repartition("request_id").dropDuplicates(["request_id", "response_id"])
 
 
 def retry_wait(attempt: Column, status: Column, retry_after: Column) -> Column:
@@ -131,7 +127,7 @@ def backfill(outcomes: DataFrame, credit_outcomes: DataFrame) -> DataFrame:
 def status_counts(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Landed attempts per run and HTTP status, each response_id once."""
     landed = (responses.select("response_id", "request_id", "http_status")
-                       .repartition(_partitions(responses), "request_id")
+                       .repartition("request_id")
                        .dropDuplicates(["request_id", "response_id"]))
     j = landed.join(requests.select("request_id", "run_id"), "request_id")
     return j.groupBy("run_id", "http_status").agg(F.count(F.lit(1)).alias("attempts"))
