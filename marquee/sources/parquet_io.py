@@ -14,14 +14,42 @@ class ParquetWriteError(RuntimeError):
     """A table could not be written; the message names the target folder."""
 
 
+def _is_table_entry(name: str) -> bool:
+    """Whether a folder entry is something a Spark Parquet write leaves behind."""
+    return (name.startswith(("part-", "_", ".")) or "=" in name)
+
+
+def check_replaceable(df: DataFrame, path: str) -> None:
+    """Refuse to replace ``path`` unless it is missing, empty or an earlier Parquet table.
+
+    Overwriting deletes the folder's contents, so a path that holds a plain
+    file or anything a Parquet write would not leave is never touched.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return
+    if not fs.getFileStatus(p).isDirectory():
+        raise ParquetWriteError(f"Parquet write refused for {path}: it is a file, not a table folder")
+    foreign = [st.getPath().getName() for st in fs.listStatus(p) if not _is_table_entry(st.getPath().getName())]
+    if foreign:
+        raise ParquetWriteError(f"Parquet write refused for folder {path}: it holds entries a table write "
+                                f"would not leave, such as {sorted(foreign)[:3]}")
+
+
 def write_parquet_safe(df: DataFrame, path: str, compression: str = "gzip",
                        partition_by: list[str] | None = None) -> None:
     """Replace the contents of ``path`` with ``df`` as compressed Parquet.
 
-    Spark commits the job only when every task succeeded, so a failure leaves
-    no partial result marked as complete. Any failure is re-raised as
-    :class:`ParquetWriteError` naming the folder.
+    Only a missing or empty folder, or one holding an earlier Parquet write,
+    is replaced (see :func:`check_replaceable`). Spark commits the job only
+    when every task succeeded, so a failure leaves no partial result marked
+    as complete. Any failure is re-raised as :class:`ParquetWriteError`
+    naming the folder.
     """
+    check_replaceable(df, path)
     try:
         writer = df.write.mode("overwrite").option("compression", compression)
         if partition_by:

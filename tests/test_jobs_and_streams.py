@@ -54,6 +54,21 @@ def test_overwrite_keeps_only_the_second_write(spark, scratch_dir):
     assert spark.read.parquet(target).count() == 3
 
 
+def test_overwrite_refuses_folders_a_table_write_did_not_leave(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "notes")
+    os.makedirs(target)
+    with open(os.path.join(target, "keep.txt"), "w") as f:
+        f.write("not part of any table")
+    with pytest.raises(ParquetWriteError, match="keep.txt"):
+        write_parquet_safe(spark.range(3), target)
+    assert os.path.exists(os.path.join(target, "keep.txt"))
+    plain_file = os.path.join(scratch_dir, "plain")
+    with open(plain_file, "w") as f:
+        f.write("x")
+    with pytest.raises(ParquetWriteError, match="is a file"):
+        write_parquet_safe(spark.range(3), plain_file)
+
+
 def _split_by_month(spark, table, folder, column):
     """Write a table as one file per month of ``column``, oldest first."""
     os.makedirs(folder, exist_ok=True)
