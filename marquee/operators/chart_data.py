@@ -53,26 +53,36 @@ def roi_by_genre(df: DataFrame) -> DataFrame:
     return roi_by_genre_rows(df).select("genres", "roi")
 
 
+def _fences(quartiles: DataFrame) -> DataFrame:
+    """Per genre: the 1.5 IQR fences around the box, keyed like the ROI rows."""
+    iqr = F.col("q3") - F.col("q1")
+    return quartiles.select(F.col("genre").alias("genres"), "q1", "q3",
+                            (F.col("q1") - F.lit(1.5) * iqr).alias("_lo_fence"),
+                            (F.col("q3") + F.lit(1.5) * iqr).alias("_hi_fence"))
+
+
+def _outside(lo: str, hi: str):
+    return (F.col("roi") < F.col(lo)) | (F.col("roi") > F.col(hi))
+
+
 def _whiskers(rows: DataFrame, quartiles: DataFrame) -> DataFrame:
-    """Whiskers at 1.5 IQR (never inside the box) and the outlier count."""
-    q = quartiles.withColumns({
-        "_lo_fence": F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1")),
-        "_hi_fence": F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")),
-    })
-    j = rows.join(q.select(F.col("genre").alias("genres"), "q1", "q3", "_lo_fence", "_hi_fence"), "genres")
-    inner = j.groupBy("genres").agg(
+    """Whiskers at 1.5 IQR (never inside the box) and the outlier count, in one pass.
+
+    The low whisker is the smallest value at or above the low fence, or q1
+    if that is smaller; no value lies between the fence and that whisker, so
+    the values below the whisker are exactly those below the fence, and
+    likewise above. One join and one aggregation give all three figures.
+    """
+    j = rows.join(_fences(quartiles), "genres")
+    agg = j.groupBy("genres").agg(
         F.min(F.when(F.col("roi") >= F.col("_lo_fence"), F.col("roi"))).alias("_wl"),
         F.max(F.when(F.col("roi") <= F.col("_hi_fence"), F.col("roi"))).alias("_wh"),
+        F.count_if(_outside("_lo_fence", "_hi_fence")).alias("n_outliers"),
         F.first("q1").alias("_q1"), F.first("q3").alias("_q3"))
-    wl = F.least(F.col("_wl"), F.col("_q1"))
-    wh = F.greatest(F.col("_wh"), F.col("_q3"))
-    bounds = inner.select(F.col("genres").alias("genre"), wl.alias("whisker_low"), wh.alias("whisker_high"))
-    outl = (rows.join(bounds.withColumnRenamed("genre", "genres"), "genres")
-                .groupBy("genres")
-                .agg(F.count_if((F.col("roi") < F.col("whisker_low")) | (F.col("roi") > F.col("whisker_high")))
-                     .alias("n_outliers")))
+    bounds = agg.select(F.col("genres").alias("genre"),
+                        F.least(F.col("_wl"), F.col("_q1")).alias("whisker_low"),
+                        F.greatest(F.col("_wh"), F.col("_q3")).alias("whisker_high"), "n_outliers")
     return (quartiles.join(bounds, "genre")
-                     .join(outl.withColumnRenamed("genres", "genre"), "genre")
                      .select("genre", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"))
 
 
@@ -126,10 +136,13 @@ def roi_box_stats_approx(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     return _whiskers(rows, approx_quartiles(rows, accuracy))
 
 
+def outliers_from_stats(rows: DataFrame, stats: DataFrame) -> DataFrame:
+    """The ROI rows outside their genre's whiskers, given box statistics already computed."""
+    bounds = stats.select(F.col("genre").alias("genres"), "whisker_low", "whisker_high")
+    return rows.join(bounds, "genres").filter(_outside("whisker_low", "whisker_high")).select("genres", "roi")
+
+
 def roi_outliers(df: DataFrame) -> DataFrame:
     """The roi_by_genre rows outside their genre's whiskers, repeats kept."""
     rows = roi_by_genre_rows(df)
-    stats = _whiskers(rows, exact_quartiles(rows))
-    j = rows.join(stats.select(F.col("genre").alias("genres"), "whisker_low", "whisker_high"), "genres")
-    return j.filter((F.col("roi") < F.col("whisker_low")) | (F.col("roi") > F.col("whisker_high"))).select(
-        "genres", "roi")
+    return outliers_from_stats(rows, _whiskers(rows, exact_quartiles(rows)))

@@ -129,7 +129,6 @@ def chart_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "revenue_vs_budget_points": chart_data.revenue_vs_budget_points(catalog, DEFAULT.chart_row_cap),
         "roi_by_genre": chart_data.roi_by_genre(catalog),
         "roi_box_stats": chart_data.roi_box_stats(catalog),
-        "roi_outliers": chart_data.roi_outliers(catalog),
         "popularity_vs_rating_points": chart_data.popularity_vs_rating_points(catalog, DEFAULT.chart_row_cap),
         "yearly_trends": summaries.yearly_trends(catalog),
         "franchise_type_summary": summaries.franchise_type_summary(catalog),
@@ -138,4 +137,9 @@ def chart_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, df in sections.items():
         outputs[name] = os.path.join(run, name)
         write_parquet_safe(df, outputs[name])
+    # The outliers reuse the stored box statistics instead of sorting again.
+    stats = read_parquet(spark, outputs["roi_box_stats"])
+    outputs["roi_outliers"] = os.path.join(run, "roi_outliers")
+    write_parquet_safe(chart_data.outliers_from_stats(chart_data.roi_by_genre_rows(catalog), stats),
+                       outputs["roi_outliers"])
     return _manifest(spark, outputs)
