@@ -187,16 +187,41 @@ lowest_rated = _board_query("lowest_rated")
 most_popular = _board_query("most_popular")
 
 
+def _board_filter(flt: str | None):
+    if flt == "budget":
+        return F.col("budget_musd") >= F.lit(DEFAULT.min_budget_musd)
+    if flt == "votes":
+        return F.col("vote_count") >= F.lit(DEFAULT.min_vote_count)
+    return F.lit(True)
+
+
 def leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten report leaderboards as one table (board, title, genres, value, rank)."""
+    """The ten report leaderboards as one table (board, title, genres, value, rank), in one pass.
+
+    Every catalog row becomes one entry per board whose filter it passes.
+    Each entry carries a sort key that orders its board ascending: NULL
+    placement first (last on descending boards, first on ascending ones),
+    then the value, negated on descending boards. A per-board top-k then
+    keeps ten rows per board, with Spark's partial per-group limit before
+    the shuffle, so the catalog is cleaned and scanned once, not once per
+    board.
+    """
     kpis = add_kpis(clean_catalog(spark, tables_dir))
-    out = None
+    entries = []
     for name in REPORT_BOARDS:
-        metric = _BOARD[name][1]
-        b = board(kpis, name).select(F.lit(name).alias("board"), "title", "genres",
-                                     F.col(metric).cast("double").alias("value"), "rank")
-        out = b if out is None else out.unionByName(b)
-    return out
+        _, metric, desc, flt, _ = _BOARD[name]
+        v = F.col(metric).cast("double")
+        if desc:
+            key = F.struct(v.isNull().cast("int").alias("n"), (-v).alias("k"))
+        else:
+            key = F.struct(v.isNotNull().cast("int").alias("n"), v.alias("k"))
+        entries.append(F.when(_board_filter(flt), F.struct(F.lit(name).alias("board"), v.alias("value"),
+                                                          key.alias("sort_key"))))
+    rows = kpis.select("id", "title", "genres",
+                       F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("_e"))
+    rows = rows.select("id", "title", "genres", "_e.board", "_e.value", "_e.sort_key")
+    top = ranking.top_k_per_group(rows, ["board"], "sort_key", DEFAULT.leaderboard_size, descending=False)
+    return top.select("board", "title", "genres", "value", "rank")
 
 
 def genre_leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
