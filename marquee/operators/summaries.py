@@ -117,3 +117,35 @@ def genre_summary(df: DataFrame) -> DataFrame:
                                           money_total("revenue_musd").alias("total_revenue"),
                                           money_mean("revenue_musd").alias("mean_revenue"),
                                           F.avg("vote_average").alias("mean_rating"))
+
+
+def director_genre_summary(df: DataFrame) -> DataFrame:
+    """Per director and genre item: movies, exact total revenue, mean rating.
+
+    Each movie counts once per distinct genre item of its pipe-delimited
+    genres (``''`` for an empty list); movies without a director are left out.
+    """
+    per_movie = (df.filter(F.col("director").isNotNull())
+                   .select("director", F.explode(_distinct_items("genres")).alias("genre"), "revenue_musd",
+                           "vote_average"))
+    out = per_movie.groupBy("director", "genre").agg(F.count(F.lit(1)).alias("movie_count"),
+                                                     money_total("revenue_musd").alias("total_revenue"),
+                                                     F.avg("vote_average").alias("mean_rating"))
+    return out.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("director").asc(), F.col("genre").asc())
+
+
+def collection_release_span(df: DataFrame) -> DataFrame:
+    """Per franchise: movies, dated movies, first and last release year, span and mean gap in years.
+
+    The mean gap is the span divided by one less than the dated movies, and
+    NULL when fewer than two are dated.
+    """
+    year = F.year("release_date")
+    out = (df.filter(F.col("belongs_to_collection").isNotNull())
+             .groupBy("belongs_to_collection")
+             .agg(F.count(F.lit(1)).alias("movie_count"), F.count(year).alias("dated_movies"),
+                  F.min(year).alias("first_year"), F.max(year).alias("last_year")))
+    span = F.col("last_year") - F.col("first_year")
+    gap = F.when(F.col("dated_movies") >= 2, span.cast("double") / (F.col("dated_movies") - F.lit(1)))
+    return out.select("belongs_to_collection", "movie_count", "dated_movies", "first_year", "last_year",
+                      span.alias("span_years"), gap.alias("mean_gap_years"))

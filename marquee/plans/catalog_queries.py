@@ -301,6 +301,16 @@ def genre_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.genre_summary(clean_catalog(spark, tables_dir))
 
 
+def director_genre_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The director summary broken down by genre item."""
+    return summaries.director_genre_summary(clean_catalog(spark, tables_dir))
+
+
+def collection_release_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many years each franchise spans and how far apart its movies came out."""
+    return summaries.collection_release_span(clean_catalog(spark, tables_dir))
+
+
 # --------------------------------------------------------------- chart data
 
 def complete_case_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
