@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marquee.config import DEFAULT
 from marquee.operators import chart_data, search, summaries
 from marquee.operators.metrics import add_kpis
-from marquee.operators.upsert import merge_batch, read_catalog
+from marquee.operators.upsert import merge_batches, read_catalog
 from marquee.plans import catalog_queries as cq
 from marquee.plans.etl import preprocess
 from marquee.schemas import CLEAN_DDL
@@ -63,13 +63,14 @@ def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge movie_records into a catalog store month by month of loaded_at."""
+    """Merge movie_records into a catalog store as one batch per month of loaded_at.
+
+    All month batches are merged by one job; the store then holds one folder
+    per month, and reading it keeps the latest eligible record per id.
+    """
     store = new_run_dir(spark, "catalog-store")
-    records = tables.movie_records(spark, tables_dir).withColumn("_month", F.date_trunc("month", "loaded_at"))
-    # One small bounded read: the distinct load months (the batches to merge).
-    months = sorted(r[0] for r in records.select("_month").distinct().collect())
-    for m in months:
-        merge_batch(store, records.filter(F.col("_month") == F.lit(m)).drop("_month"), m.strftime("%Y-%m"))
+    records = tables.movie_records(spark, tables_dir)
+    merge_batches(store, records.withColumn("_month", F.date_format("loaded_at", "yyyy-MM")), "_month")
     return read_catalog(spark, store)
 
 

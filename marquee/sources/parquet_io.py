@@ -40,20 +40,23 @@ def check_replaceable(df: DataFrame, path: str) -> None:
 
 
 def write_parquet_safe(df: DataFrame, path: str, compression: str = "gzip",
-                       partition_by: list[str] | None = None) -> None:
+                       partition_by: list[str] | None = None, replace_written_partitions: bool = False) -> None:
     """Replace the contents of ``path`` with ``df`` as compressed Parquet.
 
     Only a missing or empty folder, or one holding an earlier Parquet write,
     is replaced (see :func:`check_replaceable`). Spark commits the job only
     when every task succeeded, so a failure leaves no partial result marked
     as complete. Any failure is re-raised as :class:`ParquetWriteError`
-    naming the folder.
+    naming the folder. With ``replace_written_partitions`` only the
+    partitions ``df`` holds are replaced and the others are kept.
     """
     check_replaceable(df, path)
     try:
         writer = df.write.mode("overwrite").option("compression", compression)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if replace_written_partitions:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
     except Exception as exc:
         raise ParquetWriteError(f"Parquet write failed for folder {path}: {exc}") from exc

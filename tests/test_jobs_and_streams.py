@@ -97,6 +97,20 @@ def test_upsert_is_independent_of_batches_and_idempotent(spark, scratch_dir):
     assert_same_rows(spark_rows(read_catalog(spark, many)), expected)
 
 
+def test_bulk_merge_equals_batch_by_batch_merges(spark, scratch_dir):
+    from marquee.operators.upsert import merge_batches
+    records = movie_records(spark, D).withColumn("_month", F.date_format("loaded_at", "yyyy-MM"))
+    one_by_one = os.path.join(scratch_dir, "one-by-one")
+    for (m,) in records.select("_month").distinct().collect():
+        merge_batch(one_by_one, records.filter(F.col("_month") == m).drop("_month"), m)
+    bulk = os.path.join(scratch_dir, "bulk")
+    merge_batches(bulk, records, "_month")
+    merge_batches(bulk, records.filter(F.col("_month") == F.lit("2026-03")), "_month")
+    assert_same_rows(spark_rows(read_catalog(spark, bulk)), spark_rows(read_catalog(spark, one_by_one)))
+    assert spark.read.parquet(os.path.join(bulk, "batches")).select("batch").distinct().count() == \
+        records.select("_month").distinct().count()
+
+
 def test_upsert_stream_survives_restart(spark, scratch_dir):
     src = os.path.join(scratch_dir, "records")
     n_files = _split_by_month(spark, "movie_records", src, "loaded_at")
