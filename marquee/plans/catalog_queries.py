@@ -195,20 +195,18 @@ def _board_filter(flt: str | None):
     return F.lit(True)
 
 
-def leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten report leaderboards as one table (board, title, genres, value, rank), in one pass.
+def board_table(kpis: DataFrame, names=REPORT_BOARDS, k: int = DEFAULT.leaderboard_size) -> DataFrame:
+    """Several leaderboards as one table (board, title, genres, value, rank), in one pass.
 
     Every catalog row becomes one entry per board whose filter it passes.
     Each entry carries a sort key that orders its board ascending: NULL
     placement first (last on descending boards, first on ascending ones),
     then the value, negated on descending boards. A per-board top-k then
-    keeps ten rows per board, with Spark's partial per-group limit before
-    the shuffle, so the catalog is cleaned and scanned once, not once per
-    board.
+    keeps ``k`` rows per board, with Spark's partial per-group limit before
+    the shuffle, so the catalog is scanned once, not once per board.
     """
-    kpis = add_kpis(clean_catalog(spark, tables_dir))
     entries = []
-    for name in REPORT_BOARDS:
+    for name in names:
         _, metric, desc, flt, _ = _BOARD[name]
         v = F.col(metric).cast("double")
         if desc:
@@ -220,10 +218,15 @@ def leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = kpis.select("id", "title", "genres",
                        F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("_e"))
     rows = rows.select("id", "title", "genres", "_e.board", "_e.value", "_e.sort_key")
-    top = ranking.top_k_per_group(rows, ["board"], "sort_key", DEFAULT.leaderboard_size, descending=False)
+    top = ranking.top_k_per_group(rows, ["board"], "sort_key", k, descending=False)
     return top.select("board", "title", "genres", "value", "rank")
 
 
+def leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten report leaderboards as one table, computed in one pass over the catalog."""
+    return board_table(add_kpis(clean_catalog(spark, tables_dir)))
+
+
 def genre_leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = clean_catalog(spark, tables_dir).select(
         F.explode(F.array_distinct(split_items("genres"))).alias("genre"), "id", "title", "revenue_musd")

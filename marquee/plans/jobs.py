@@ -99,16 +99,16 @@ def _manifest(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
 def analytics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reporting job over the stored catalog; returns one row per stored section.
 
-    Sections: the ten leaderboards, the genre-and-cast search, franchise
-    against standalone, and the franchise and director summaries.
+    Sections: the ten leaderboards (one table, a folder per board), the
+    genre-and-cast search, franchise against standalone, and the franchise
+    and director summaries.
     """
     run = new_run_dir(spark, "report")
     catalog_path = build_catalog(spark, tables.movie_records(spark, tables_dir), os.path.join(run, "clean_catalog"))
     catalog = scan_catalog(spark, catalog_path)
     kpis = add_kpis(catalog)
     sections = {}
-    for name in cq.REPORT_BOARDS:
-        sections[name] = cq.board(kpis, name)
+    sections["leaderboards"] = cq.board_table(kpis)
     sections["search_genres_and_cast"] = search.search_genres_and_cast(catalog, ("Science Fiction", "Action"),
                                                                        "Rex Calloway")
     sections["franchise_vs_standalone"] = summaries.franchise_vs_standalone(catalog)
@@ -117,7 +117,7 @@ def analytics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     outputs = {}
     for name, df in sections.items():
         outputs[name] = os.path.join(run, name)
-        write_parquet_safe(df, outputs[name])
+        write_parquet_safe(df, outputs[name], partition_by=["board"] if name == "leaderboards" else None)
     return _manifest(spark, outputs)
 
 

@@ -154,3 +154,15 @@ def test_ingest_stream_equals_batch_ingest(spark, scratch_dir):
     expected = ref.run(D)
     rows = [[rid] + [norm(e["typed"][c]) for c in RAW_COLUMNS] for rid, e in expected.items() if e["typed"]]
     assert_same_rows(spark_rows(read_typed(spark, store)), (["request_id", *RAW_COLUMNS], rows), rel=1e-6)
+
+
+def test_analytics_report_stores_every_section(spark):
+    from marquee.plans import catalog_queries as cq
+    manifest = {r["section"]: (r["path"], r["rows"]) for r in jobs.analytics_report(spark, D).collect()}
+    assert set(manifest) == {"leaderboards", "search_genres_and_cast", "franchise_vs_standalone",
+                             "top_franchises", "top_directors"}
+    path, rows = manifest["leaderboards"]
+    stored = spark.read.parquet(path).select("board", "title", "genres", "value", "rank")
+    assert rows == stored.count()
+    assert_same_rows(spark_rows(stored), spark_rows(cq.leaderboards(spark, D)))
+    assert manifest["top_directors"][1] == cq.top_directors(spark, D).count()
