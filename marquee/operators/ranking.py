@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import shared_dir
+
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -41,6 +43,7 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[
     if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
         # Without exchange reuse the two branches could be split into ranges
         # twice; a reliable checkpoint fixes the numbering once.
+        shared_dir(df.sparkSession)
         ranged = ranged.checkpoint(eager=True)
     gkeys = [f"_g{i}" for i in range(len(group_cols))]
     stats = (ranged.groupBy("_pid", *[F.col(c).alias(k) for c, k in zip(group_cols, gkeys)])

@@ -81,3 +81,13 @@ def test_top_k_per_group_keeps_k_rows_per_group(spark, rows, k):
         members = [(v is None, -(v or 0), i) for i, (gg, v) in enumerate(rows) if gg == g]
         assert sorted(ids) == sorted(i for _, _, i in sorted(members)[:k])
     assert set(per_group) == {g for g, _ in rows}
+
+
+def test_dense_rank_without_exchange_reuse(spark):
+    rows = [("a", 3), ("a", None), ("b", 1), (None, 3), ("a", 3), ("b", -2), (None, None)] * 3
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = dense_rank_by(frame(spark, rows), "v", True, ["g"], num_partitions=4).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert {r["id"]: r["rank"] for r in got} == brute_dense_rank(rows, True, by_group=True)
