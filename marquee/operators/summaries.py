@@ -149,3 +149,16 @@ def collection_release_span(df: DataFrame) -> DataFrame:
     gap = F.when(F.col("dated_movies") >= 2, span.cast("double") / (F.col("dated_movies") - F.lit(1)))
     return out.select("belongs_to_collection", "movie_count", "dated_movies", "first_year", "last_year",
                       span.alias("span_years"), gap.alias("mean_gap_years"))
+
+
+def genre_year_trends(df: DataFrame) -> DataFrame:
+    """Per release year and genre item: movies and exact mean revenue, undated movies as a NULL year.
+
+    Each movie counts once per distinct genre item of its pipe-delimited
+    genres (``''`` for an empty list).
+    """
+    per_movie = df.select(F.year("release_date").cast("int").alias("year"),
+                          F.explode(_distinct_items("genres")).alias("genre"), "revenue_musd")
+    out = per_movie.groupBy("year", "genre").agg(money_mean("revenue_musd").alias("avg_revenue"),
+                                                 F.count(F.lit(1)).alias("movie_count"))
+    return out.orderBy(F.col("year").asc_nulls_first(), F.col("genre").asc())

@@ -309,6 +309,11 @@ def director_genre_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.director_genre_summary(clean_catalog(spark, tables_dir))
 
 
+def genre_year_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly box-office trend split by genre item."""
+    return summaries.genre_year_trends(clean_catalog(spark, tables_dir))
+
+
 def collection_release_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many years each franchise spans and how far apart its movies came out."""
     return summaries.collection_release_span(clean_catalog(spark, tables_dir))
