@@ -151,7 +151,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> np.ndarray | None:
     toxic = docs.join(small(confirmed, n_toxic), "doc_id").withColumn("toxic", F.lit(True))
     other = docs.withColumn("models", samples(2, OTHER_TEXTS, n_other)).filter("size(models) > 0").withColumn("toxic", F.lit(False))
     rows = toxic.unionByName(other).select("models", "toxic", "text").mapInArrow(_featured, "model int, toxic boolean, features array<int>")
-    models = stored(rows.repartition(MODELS, "model").sortWithinPartitions("model", "toxic", "features").mapInArrow(_trained(n_toxic / n_labels), "weights binary"))
+    models = stored(rows.repartition(16 * MODELS, "model").sortWithinPartitions("model", "toxic", "features").mapInArrow(_trained(n_toxic / n_labels), "weights binary"))
     found = [np.frombuffer(row.weights) for row in models.collect()]
     return np.mean(found, axis=0) if found else None
 
