@@ -9,18 +9,20 @@ coordinates are candidates, and every link is confirmed on the full sets.
 
 Groups of copies may be huge, so no group is ever expanded into pairs.
 Documents with equal sets are one document from the start. In each band's
-bucket all are compared with the most central member only; what remains open
-after that is settled by a bound that few pairs pass.
+bucket all are compared with the most central member only. Pairs that are not
+connected after that are compared by small bitmaps of their sets, which bound
+their similarity from above, and only the few that pass are looked at in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import stored
@@ -30,6 +32,9 @@ from marquee.llm.hashing import WordHashes, batches_of, chunks, hashed_runs, joi
 #: Bands of coordinates. At similarity 0.75 two documents share no band with a chance of 5 in a million.
 BANDS, BAND = 32, 4
 
+#: Bits of the map that a set is folded into for a first comparison.
+MAP_BITS, COARSE = 2048, 8
+
 #: Members compared with one copy of their pivot's text.
 MEMBERS_PER_TASK_GROUP = 400
 
@@ -63,7 +68,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketches(width: int):
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("same", pa.binary()), ("bands", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("same", pa.binary()), ("bands", pa.list_(pa.int64())), ("map", pa.list_(pa.int64()))])
 
     def sketch(batches):
         hashes, band = WordHashes(), np.arange(BANDS, dtype=np.uint64)
@@ -72,12 +77,14 @@ def _sketches(width: int):
             for docs, texts in chunks(rows_of(batches, "doc_id", "text"), 1, lower=True):
                 for (doc_id, _), shingles in zip(docs, shingle_sets(texts, hashes, width)):
                     if not len(shingles):
-                        yield doc_id, 0, None, None
+                        yield doc_id, 0, None, None, None
                         continue
+                    bits = np.zeros(MAP_BITS, bool)
+                    bits[(shingles % np.uint64(MAP_BITS)).astype(np.int64)] = True
                     key = band
                     for coordinate in signature(shingles).reshape(BANDS, BAND).T:
                         key = joined(key, coordinate.astype(np.uint64))
-                    yield doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), key.view(np.int64)
+                    yield doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), key.view(np.int64), np.packbits(bits).view(np.int64)
 
         yield from batches_of(rows(), schema)
 
@@ -124,39 +131,30 @@ def confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
     return stored(sent.repartition("pivot", "slot").sortWithinPartitions("pivot", "slot", "member").mapInArrow(_linked(width, percent), "a long, b long"))
 
 
-def _shingles(width: int):
-    schema = pa.schema([("doc_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
-
-    def shingle(batches):
-        hashes = WordHashes()
-        rows = ((doc_id, own.view(np.int64)) for docs, texts in chunks(rows_of(batches, "doc_id", "text"), 1, lower=True)
-                for (doc_id, _), own in zip(docs, shingle_sets(texts, hashes, width)))
-        yield from batches_of(rows, schema, lambda row: len(row[1]), 200_000)
-
-    return shingle
-
-
-def open_pairs(docs: DataFrame, members: DataFrame, labels: DataFrame, width: int, percent: int) -> DataFrame:
+def open_pairs(members: DataFrame, maps: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a bucket, are not connected yet and could still be similar enough.
 
-    A shingle that no other open document has lies in the union of a pair but
-    never in the intersection. That bounds the similarity of a pair by four
-    counts. Documents that merely share a common passage, or strayed far from
-    the text they were copied from, fail the bound whomever they are paired with.
+    A bit that one map has and the other lacks stands for at least one shingle
+    outside the intersection, which bounds the similarity of the pair.
     """
     known = members.join(labels, F.col("doc_id") == F.col("id"), "left").select("key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("key")
-    known = stored(known.join(mixed, "key"))
-    own = docs.join(known.select("doc_id").distinct(), "doc_id").select("doc_id", "text").mapInArrow(_shingles(width), "doc_id long, shingles array<long>")
-    alone = (own.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-                .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).filter("doc_id = last")
-                .groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone")))
-    known = known.join(alone, "doc_id", "left").withColumn("shared", F.col("n_shingles") - F.coalesce("alone", F.lit(0)))
-    known = stored(known.filter(100 * F.col("shared") >= percent * F.col("n_shingles")).drop("alone"))
+    # Folded to COARSE numbers, the maps turn most pairs away at little cost.
+    folds = [reduce(Column.bitwiseOR, [F.col("map")[i] for i in range(at, MAP_BITS // 64, COARSE)]).alias(f"c{at}") for at in range(COARSE)]
+    known = stored(known.join(mixed, "key").join(maps.select("doc_id", "map", *folds), "doc_id"))
     a, b = known.alias("a"), known.alias("b")
-    most = F.least("a.shared", "b.shared")
-    possible = 100 * most >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles") - most)
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") > F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")) & possible)
+    only = lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))
+
+    def coarse(x: str, y: str) -> Column:
+        return F.col(f"{x}.n_shingles") - reduce(Column.__add__, [only(F.col(f"{x}.c{i}"), F.col(f"{y}.c{i}")) for i in range(COARSE)])
+
+    def fine(x: str, y: str) -> Column:
+        return F.col(f"{x}.n_shingles") - F.aggregate(F.zip_with(f"{x}.map", f"{y}.map", only), F.lit(0), lambda total, n: total + n)
+
+    def possible(shared) -> Column:
+        return (100 + percent) * F.least(shared("a", "b"), shared("b", "a")) >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles"))
+
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") > F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")) & possible(coarse) & possible(fine))
     return stored(pairs.select(F.col("a.doc_id").alias("doc_id"), F.col("b.doc_id").alias("pivot")).distinct())
 
 
@@ -170,9 +168,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, id_col:
     null id have a null component and are kept. A table without rows gives none.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = stored(docs.mapInArrow(_sketches(width), "doc_id long, n_shingles long, same binary, bands array<long>"))
+    sketches = stored(docs.mapInArrow(_sketches(width), "doc_id long, n_shingles long, same binary, bands array<long>, map array<long>"))
     usable = sketches.filter("doc_id is not null and same is not null")
-    classes = stored(usable.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.min_by(F.struct("n_shingles", "bands"), "doc_id").alias("of")))
+    classes = stored(usable.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.min_by(F.struct("n_shingles", "bands", "map"), "doc_id").alias("of")))
     banded = classes.select("doc_id", "of.n_shingles", F.explode("of.bands").alias("key"))
     crowded = banded.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = stored(banded.join(crowded, "key"))
@@ -184,7 +182,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, id_col:
     repeated = usable.groupBy("doc_id").agg(F.min("same").alias("low"), F.max("same").alias("high")).filter("low <> high").select("doc_id")
     named = usable.join(repeated, "doc_id").join(classes.select("same", F.col("doc_id").alias("b")), "same").select(F.col("doc_id").alias("a"), "b")
     links = stored(links.union(named))
-    rest = open_pairs(docs, members, components(links), width, percent)
+    rest = open_pairs(members, classes.select("doc_id", "of.map"), components(links), percent)
     labels = components(links.union(confirmed(docs, rest, width, percent)))
     by_set = classes.join(labels, F.col("doc_id") == F.col("id"), "left").select("same", F.coalesce("component", "doc_id").alias("component_id"))
     out = sketches.join(by_set, "same", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
