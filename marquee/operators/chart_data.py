@@ -11,12 +11,12 @@ from marquee.functions.columns import split_items
 from marquee.operators.ranking import ordered_positions
 
 
-def complete_case_extract(df: DataFrame, columns: Sequence[str], cap: int = 5000,
+def complete_case_extract(df: DataFrame, columns: Sequence[str], cap: int | None = None,
                           order_key: str = "id") -> DataFrame:
-    """Rows with no NULL or NaN in ``columns``: the ``cap`` lowest by ``order_key``.
+    """Rows with no NULL or NaN in ``columns``; with ``cap``, the ``cap`` lowest by ``order_key``.
 
-    The cap is part of the chart's definition, not a sample; ordering by a
-    key makes it deterministic. Sort-then-limit plans as a per-task top-k.
+    A cap is part of a chart's definition, not a sample; ordering by a key
+    makes it deterministic. Sort-then-limit plans as a per-task top-k.
     """
     types = dict(df.dtypes)
     cond = F.lit(True)
@@ -24,16 +24,18 @@ def complete_case_extract(df: DataFrame, columns: Sequence[str], cap: int = 5000
         cond = cond & F.col(c).isNotNull()
         if types[c] in ("float", "double"):
             cond = cond & ~F.isnan(F.col(c))
-    kept = df.filter(cond).orderBy(F.col(order_key).asc_nulls_last()).limit(cap)
+    kept = df.filter(cond)
+    if cap is not None:
+        kept = kept.orderBy(F.col(order_key).asc_nulls_last()).limit(cap)
     return kept.select(*columns)
 
 
-def revenue_vs_budget_points(df: DataFrame, cap: int = 5000) -> DataFrame:
+def revenue_vs_budget_points(df: DataFrame, cap: int | None = None) -> DataFrame:
     cols = ["budget_musd", "revenue_musd", "popularity", "vote_average"]
     return complete_case_extract(df, cols, cap).withColumn("point_size", F.col("popularity") * F.lit(10.0))
 
 
-def popularity_vs_rating_points(df: DataFrame, cap: int = 5000) -> DataFrame:
+def popularity_vs_rating_points(df: DataFrame, cap: int | None = None) -> DataFrame:
     cols = ["popularity", "vote_average", "vote_count"]
     return complete_case_extract(df, cols, cap).withColumn(
         "point_size", F.col("vote_count").cast("double") / F.lit(10.0))

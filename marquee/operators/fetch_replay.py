@@ -35,6 +35,17 @@ def retry_wait(attempt: Column, status: Column, retry_after: Column) -> Column:
     return F.coalesce(header, F.pow(F.lit(2), attempt - 1).cast("bigint"))
 
 
+def parse_body(body: Column) -> Column:
+    """A body as Variant; NULL unless all of it is one JSON value.
+
+    The parser ignores text after a value. Parsed as the first of two array
+    elements, a body with anything after its value leaves no second one.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == F.lit("end")) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def replay_outcomes(requests: DataFrame, responses: DataFrame, max_attempts: int = 5) -> DataFrame:
     """One row per request: how its call ended.
 
@@ -44,11 +55,13 @@ def replay_outcomes(requests: DataFrame, responses: DataFrame, max_attempts: int
     fetched_at (of the ending attempt), landed (any attempt landed),
     retries and wait_seconds (back-off before the ending attempt).
     """
+    # Of repeated keys in an object the last counts, as for the fetcher; Spark has only a session setting for it.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     status = F.col("http_status")
     # Only 200 bodies are parsed, once; the Variant of the ending attempt is
     # carried along so later stages need not parse the payload again.
     att = landed_attempts(responses, max_attempts).withColumn(
-        "_v", F.when(status == 200, F.try_parse_json(F.col("body"))))
+        "_v", F.when(status == 200, parse_body(F.col("body"))))
     ok200 = F.col("_v").isNotNull()
     terminal = ok200 | (status.between(400, 499) & (status != 429))
     has_record = ok200 & ~F.coalesce(F.col("body").rlike(_EMPTY_JSON), F.lit(False))
@@ -132,8 +145,3 @@ def status_counts(requests: DataFrame, responses: DataFrame) -> DataFrame:
     j = landed.join(requests.select("request_id", "run_id"), "request_id")
     return j.groupBy("run_id", "http_status").agg(F.count(F.lit(1)).alias("attempts"))
 
-
-def never_tried(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Requests with no landed attempt at all."""
-    tried = responses.select("request_id")
-    return requests.join(tried, "request_id", "left_anti")

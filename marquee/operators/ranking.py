@@ -30,9 +30,10 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[
     equal on all of them); include a unique key to ensure it. Rows are
     range-partitioned on the group and order keys, so a group of any size is
     spread over many tasks; each row's position is its place inside its range
-    plus the row counts of the group's earlier ranges. The range exchange is
-    shared by both branches of the plan (exchange reuse), so both see the
-    same ranges; with reuse turned off the numbered rows are checkpointed.
+    plus the row counts of the group's earlier ranges. The ranged rows are
+    checkpointed, since ranges come from a sample and a second pass over the
+    input could draw them differently. Pass narrow rows and join wide columns
+    back by their key.
     """
     n = _partitions(df, num_partitions)
     sort_exprs = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
@@ -40,11 +41,8 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[
                 .sortWithinPartitions(*sort_exprs)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_seq", F.monotonically_increasing_id()))
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Without exchange reuse the two branches could be split into ranges
-        # twice; a reliable checkpoint fixes the numbering once.
-        shared_dir(df.sparkSession)
-        ranged = ranged.checkpoint(eager=True)
+    shared_dir(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     gkeys = [f"_g{i}" for i in range(len(group_cols))]
     stats = (ranged.groupBy("_pid", *[F.col(c).alias(k) for c, k in zip(group_cols, gkeys)])
                    .agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")))

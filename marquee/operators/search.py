@@ -47,6 +47,10 @@ def search_cast_and_director(df: DataFrame, cast_name: str, director: str) -> Da
             .select("title", "director", "cast", "runtime", "vote_average"))
 
 
+# Searches without conditions match every movie. They are copied to this many keys, each with a share of the movies.
+EVERY_MOVIE_KEYS = 64
+
+
 def _anchor(searches: DataFrame) -> DataFrame:
     """Pick one equality key per search to join on: cast, director, a genre, or all."""
     g = F.col("all_genres")
@@ -55,8 +59,10 @@ def _anchor(searches: DataFrame) -> DataFrame:
              .when(F.col("director").isNotNull(), F.lit("director"))
              .when(first_genre.isNotNull(), F.lit("genre"))
              .otherwise(F.lit("all")))
-    value = F.coalesce(F.col("cast_name"), F.col("director"), first_genre, F.lit(""))
-    return searches.withColumns({"_kind": kind, "_value": value})
+    shares = F.transform(F.sequence(F.lit(0), F.lit(EVERY_MOVIE_KEYS - 1)), lambda i: i.cast("string"))
+    value = F.coalesce(F.col("cast_name"), F.col("director"), first_genre)
+    return searches.withColumn("_kind", kind).withColumn(
+        "_value", F.explode(F.when(F.col("_kind") == "all", shares).otherwise(F.array(value))))
 
 
 def _movie_keys(movies: DataFrame) -> DataFrame:
@@ -65,21 +71,20 @@ def _movie_keys(movies: DataFrame) -> DataFrame:
     cst = F.transform(F.col("_cast_items"), lambda x: F.struct(F.lit("cast").alias("k"), x.alias("v")))
     drc = F.when(F.col("director").isNotNull(),
                  F.array(F.struct(F.lit("director").alias("k"), F.col("director").alias("v"))))
-    allk = F.array(F.struct(F.lit("all").alias("k"), F.lit("").alias("v")))
+    share = F.pmod(F.xxhash64("id"), F.lit(EVERY_MOVIE_KEYS)).cast("string")
+    allk = F.array(F.struct(F.lit("all").alias("k"), share.alias("v")))
     keys = F.concat(allk, F.coalesce(gen, F.array()), F.coalesce(cst, F.array()), F.coalesce(drc, F.array()))
     return movies.withColumn("_key", F.explode(keys)).withColumns(
         {"_kind": F.col("_key.k"), "_value": F.col("_key.v")}).drop("_key")
 
 
-def run_saved_searches(catalog: DataFrame, searches: DataFrame, sort_columns: Sequence[str],
-                       broadcast_searches: bool) -> DataFrame:
+def run_saved_searches(catalog: DataFrame, searches: DataFrame, sort_columns: Sequence[str]) -> DataFrame:
     """Every stored search with its matching movies and their 1-based position.
 
     Each search joins the catalog on one equality key (its cast name, its
-    director, its first genre, or a key every movie has), then the remaining
-    conditions filter the matches; no search-movie pair is formed that does
-    not share that key. ``broadcast_searches`` should be set only when the
-    searches table was checked to be small. Positions follow the search's
+    director, its first genre, or, without conditions, each share of the
+    movies), then the remaining conditions filter the matches; no
+    search-movie pair is formed that does not share that key. Positions follow the search's
     ``sort_column`` (descending with NULLs last, or ascending with NULLs
     first), ties by id, and are numbered with a distributed ordering so a
     search matching most of the catalog is not sorted in one task.
@@ -95,8 +100,6 @@ def run_saved_searches(catalog: DataFrame, searches: DataFrame, sort_columns: Se
     s = _anchor(searches).select("search_id", "all_genres", F.col("cast_name").alias("_s_cast"),
                                  F.col("director").alias("_s_director"), "sort_column", "sort_descending",
                                  "_kind", "_value")
-    if broadcast_searches:
-        s = F.broadcast(s)
     pairs = keyed.join(s, ["_kind", "_value"], "inner")
     genre_ok = (F.coalesce(F.array_size("all_genres"), F.lit(0)) == 0) | F.coalesce(
         F.forall("all_genres", lambda g: F.array_contains(F.col("_genre_items"), g)), F.lit(False))
@@ -111,7 +114,8 @@ def run_saved_searches(catalog: DataFrame, searches: DataFrame, sort_columns: Se
         matched = matched.withColumns({f"_kd_{c}": desc_key, f"_ka_{c}": asc_key})
         order += [F.col(f"_kd_{c}").desc_nulls_last(), F.col(f"_ka_{c}").asc_nulls_first()]
     order.append(F.col("id").asc())
-    keep = matched.select("search_id", "id", "title", *[f"_kd_{c}" for c in sort_columns],
+    keep = matched.select("search_id", "id", *[f"_kd_{c}" for c in sort_columns],
                           *[f"_ka_{c}" for c in sort_columns])
     positioned = ordered_positions(keep, ["search_id"], order, "position")
-    return positioned.select("search_id", "id", "title", "position")
+    titled = positioned.select("search_id", "id", "position").join(catalog.select("id", "title"), "id")
+    return titled.select("search_id", "id", "title", "position")

@@ -119,6 +119,15 @@ def genre_summary(df: DataFrame) -> DataFrame:
                                           F.avg("vote_average").alias("mean_rating"))
 
 
+def language_summary(df: DataFrame) -> DataFrame:
+    """Per original language, compared exactly: counts, revenue, rating."""
+    known = df.filter(F.col("original_language").isNotNull())
+    return known.groupBy("original_language").agg(F.count(F.lit(1)).alias("movie_count"),
+                                                  money_total("revenue_musd").alias("total_revenue"),
+                                                  money_mean("revenue_musd").alias("mean_revenue"),
+                                                  F.avg("vote_average").alias("mean_rating"))
+
+
 def director_genre_summary(df: DataFrame) -> DataFrame:
     """Per director and genre item: movies, exact total revenue, mean rating.
 

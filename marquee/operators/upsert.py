@@ -52,19 +52,19 @@ def merge_batch(store: str, raw_batch: DataFrame, batch_id: str, config: Pipelin
     return path
 
 
-def merge_batches(store: str, raw: DataFrame, batch_col: str, config: PipelineConfig = DEFAULT) -> str:
+def merge_batches(store: str, raw: DataFrame, batch_col: str, load_id: str, config: PipelineConfig = DEFAULT) -> str:
     """Merge many batches at once: ``raw`` holds records of several batches, named by ``batch_col``.
 
-    One job writes every batch's folder (the same layout as
-    :func:`merge_batch`), replacing only the folders of the batches present,
-    so the result equals merging the batches one by one.
+    One job writes every batch's folder, whose name starts with ``load_id``.
+    Another load of the same batches adds to them; merging a load again
+    replaces its own folders only, and so changes nothing.
     """
     eligible = row_rule_flags(derive_columns(raw), config).filter(
         F.col("_keys_ok") & F.col("_released") & F.col("_dense"))
-    rows = eligible.select(F.col(batch_col).cast("string").alias("batch"), *CATALOG_COLUMNS, "loaded_at")
+    rows = eligible.select(F.concat_ws("-", F.lit(load_id), F.col(batch_col).cast("string")).alias("batch"), *CATALOG_COLUMNS, "loaded_at")
     latest = dedupe_latest(rows, ["batch", "id"], ["loaded_at"])
     path = os.path.join(store, BATCHES)
-    write_parquet_safe(latest.repartition("batch"), path, partition_by=["batch"], replace_written_partitions=True)
+    write_parquet_safe(latest.hint("rebalance", "batch"), path, partition_by=["batch"], replace_written_partitions=True)
     return path
 
 

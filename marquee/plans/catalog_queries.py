@@ -254,20 +254,13 @@ def search_cast_and_director(spark: SparkSession, tables_dir: str, cast_name: st
     return search.search_cast_and_director(clean_catalog(spark, tables_dir), cast_name, director)
 
 
-# Stored-search tables at most this large are broadcast to the join.
-SEARCH_BROADCAST_ROWS = 10_000
-
-
 def search_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored search with its matches, in each search's own order."""
     searches = saved_searches(spark, tables_dir)
-    # Two small bounded reads of the searches table: its size, to decide on a
-    # broadcast, and its sort columns (at most the 22 catalog columns).
-    n = searches.count()
+    # One small bounded read: the sort columns in use, at most the 22 catalog columns.
     sort_cols = sorted(r[0] for r in searches.select("sort_column").distinct().limit(len(CATALOG_COLUMNS) + 1)
                        .collect())
-    return search.run_saved_searches(clean_catalog(spark, tables_dir), searches, sort_cols,
-                                     broadcast_searches=n <= SEARCH_BROADCAST_ROWS)
+    return search.run_saved_searches(clean_catalog(spark, tables_dir), searches, sort_cols)
 
 
 # ---------------------------------------------------------------- summaries
@@ -304,6 +297,11 @@ def genre_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.genre_summary(clean_catalog(spark, tables_dir))
 
 
+def language_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies, revenue and rating by original language."""
+    return summaries.language_summary(clean_catalog(spark, tables_dir))
+
+
 def director_genre_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The director summary broken down by genre item."""
     return summaries.director_genre_summary(clean_catalog(spark, tables_dir))

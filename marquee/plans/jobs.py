@@ -44,15 +44,10 @@ def build_clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parquet_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write movie_records twice to one folder and read it back.
-
-    The second write replaces the first, so the folder holds movie_records
-    exactly once; an appending writer would double every row.
-    """
+    """Write movie_records to a folder and read it back."""
     target = os.path.join(new_run_dir(spark, "parquet-write"), "movie_records")
     records = tables.movie_records(spark, tables_dir)
     write_parquet_safe(records, target)
-    write_parquet_safe(records, target)
     return read_parquet(spark, target)
 
 
@@ -63,14 +58,18 @@ def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge movie_records into a catalog store as one batch per month of loaded_at.
+    """Merge movie_records into a catalog store in two loads, with a batch per month in each.
 
-    All month batches are merged by one job; the store then holds one folder
-    per month, and reading it keeps the latest eligible record per id.
+    The first load brings the records of the first half of every month, the
+    second those of the other half, so the second adds to months that the
+    store already has.
     """
     store = new_run_dir(spark, "catalog-store")
     records = tables.movie_records(spark, tables_dir)
-    merge_batches(store, records.withColumn("_month", F.date_format("loaded_at", "yyyy-MM")), "_month")
+    monthly = records.withColumn("_month", F.date_format("loaded_at", "yyyy-MM"))
+    late = F.coalesce(F.dayofmonth("loaded_at") > 15, F.lit(True))
+    merge_batches(store, monthly.filter(~late), "_month", "first-half")
+    merge_batches(store, monthly.filter(late), "_month", "second-half")
     return read_catalog(spark, store)
 
 
@@ -83,8 +82,7 @@ def stream_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    requests = tables.fetch_requests(spark, tables_dir)
-    return drain_ingest_stream(spark, tables_dir, requests, new_run_dir(spark, "ingest-stream"))
+    return drain_ingest_stream(spark, tables_dir, lambda: tables.fetch_requests(spark, tables_dir), new_run_dir(spark, "ingest-stream"))
 
 
 def _manifest(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:

@@ -8,9 +8,10 @@ commit leaves nothing behind and is redone under the same number. Sessions
 are numbered by how many have committed.
 
 A request counts as processed once any of its movie-endpoint attempts has
-landed. The requests still pending after a stop are exactly those with no
-landed attempt, and a restart fetches and loads only those, so across stops
-no request is loaded twice and nothing is lost.
+landed. A session takes the requests never processed, and those that failed
+but have landed more responses since, such as a retry or their credits. The
+latest session's outcome of a request holds. Across stops no request is thus
+loaded twice and nothing is lost.
 """
 
 from __future__ import annotations
@@ -33,11 +34,13 @@ def _sessions_dir(store: str) -> str:
 
 
 def read_outcomes(spark: SparkSession, store: str) -> DataFrame | None:
-    """All committed sessions' outcome rows, or None before the first session."""
+    """The latest outcome of every processed request, or None before the first session."""
     names = committed_subfolders(spark, _sessions_dir(store))
     if not names:
         return None
-    return read_parquet(spark, [os.path.join(_sessions_dir(store), n) for n in names])
+    rows = read_parquet(spark, [os.path.join(_sessions_dir(store), n) for n in names])
+    latest = rows.groupBy("request_id").agg(F.max("processed_in").alias("processed_in"))
+    return rows.join(latest, ["request_id", "processed_in"], "left_semi")
 
 
 def session_outcomes(requests: DataFrame, movie_responses: DataFrame, credit_responses: DataFrame) -> DataFrame:
@@ -55,17 +58,30 @@ def session_outcomes(requests: DataFrame, movie_responses: DataFrame, credit_res
                     *[F.when(valid, F.col(c)).alias(c) for c in RAW_COLUMNS])
 
 
+def responses_landed(movie_responses: DataFrame, credit_responses: DataFrame) -> DataFrame:
+    """How many responses of both endpoints each request has."""
+    both = [r.select("request_id", "response_id", F.lit(name).alias("endpoint")) for name, r in (("movie", movie_responses), ("credit", credit_responses))]
+    return both[0].union(both[1]).distinct().groupBy("request_id").agg(F.count(F.lit(1)).alias("responses"))
+
+
 def run_session(spark: SparkSession, requests: DataFrame, movie_responses: DataFrame,
                 credit_responses: DataFrame, store: str) -> str:
-    """Process the requests no committed session holds; returns the session folder."""
+    """Process new requests and failed ones with more responses; returns the session folder."""
     done = read_outcomes(spark, store)
-    todo = requests if done is None else requests.join(done.select("request_id"), "request_id", "left_anti")
+    landed = responses_landed(movie_responses, credit_responses)
+    todo = requests
+    if done is not None:
+        grown = landed.join(done.select("request_id", "outcome", F.col("responses").alias("_before")), "request_id")
+        retried = grown.filter((F.col("outcome") == "failed") & (F.col("responses") > F.col("_before")))
+        settled = done.select("request_id").join(retried.select("request_id"), "request_id", "left_anti")
+        todo = requests.join(settled, "request_id", "left_anti")
     keys = todo.select("request_id")
     movie = movie_responses.join(keys, "request_id", "left_semi")
     credit = credit_responses.join(keys, "request_id", "left_semi")
     number = len(committed_subfolders(spark, _sessions_dir(store)))
     target = os.path.join(_sessions_dir(store), f"session={number:06d}")
-    write_parquet_safe(session_outcomes(todo, movie, credit), target)
+    outcomes = session_outcomes(todo, movie, credit).join(landed, "request_id", "left")
+    write_parquet_safe(outcomes.withColumn("processed_in", F.lit(number)), target)
     return target
 
 

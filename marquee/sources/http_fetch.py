@@ -17,6 +17,7 @@ failure (5xx, timeouts, undecodable bodies, a malformed header) waits
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import time
 import urllib.error
@@ -75,10 +76,14 @@ class UrlTransport:
         except urllib.error.HTTPError as err:
             body = err.read().decode("utf-8", "replace") if err.fp else ""
             return Reply(err.code, body, err.headers.get("Retry-After") if err.headers else None)
-        except (TimeoutError, urllib.error.URLError, OSError):
+        except (OSError, http.client.HTTPException):
             return Reply(None, None, None)
 
 
+#: Characters of bodies that a task holds before it passes them on.
+HELD_CHARS = 8_000_000
+
+
 def movie_transport(base_url: str, api_key: str, timeout_s: float = 15.0) -> UrlTransport:
     """The movie endpoint with credits inlined."""
     return UrlTransport(base_url, api_key, params={"append_to_response": "credits"}, timeout_s=timeout_s)
@@ -161,10 +166,15 @@ def land_responses(requests: DataFrame, transport: Callable[[int], Reply], max_a
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for request_id, movie_id in zip(batch.column("request_id").to_pylist(),
                                             batch.column("movie_id").to_pylist()):
-                rows.extend(fetch_attempts(request_id, movie_id, transport, max_attempts, sleep, now))
+                landed = fetch_attempts(request_id, movie_id, transport, max_attempts, sleep, now)
+                rows.extend(landed)
+                size += sum(len(row["body"] or "") for row in landed)
+                if size > HELD_CHARS:
+                    yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                    rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return keys.mapInArrow(fetch_partition, RESPONSES_DDL)

@@ -1,11 +1,9 @@
 """Count movie-endpoint attempts per hour and HTTP status as responses land.
 
-Copies of a response are dropped with a watermark on ``landed_at``: the
-stream reads responses in landing order, so only copies can fall behind it,
-and the dedupe state stays bounded by the watermark delay. Counting is by
-``fetched_at`` hour inside each micro-batch and needs no watermark, so rows
-that land days after they were fetched still count. Each micro-batch writes
-its partial counts to its own folder; the result sums the partials.
+Each micro-batch stores its responses as narrow rows of id, status and hour in
+a folder of its own. Reading the counts drops copies by id. No watermark is
+involved, so a response counts once however late, and in whatever order, its
+file arrives.
 """
 
 from __future__ import annotations
@@ -20,38 +18,31 @@ from marquee.sources.parquet_io import path_exists, write_parquet_safe
 from marquee.streaming import stream_path
 
 
-def hourly_counts(responses: DataFrame) -> DataFrame:
-    return (responses.groupBy(F.date_trunc("hour", "fetched_at").alias("window_start"), "http_status")
-                     .agg(F.count(F.lit(1)).alias("attempts")))
-
-
-def start_health_stream(spark: SparkSession, source: str, store: str, dedupe_delay: str = "1 day",
+def start_health_stream(spark: SparkSession, source: str, store: str,
                         max_files_per_trigger: int = 1, available_now: bool = True):
     stream = (spark.readStream.schema(RESPONSES_DDL).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source)
-              .select("response_id", "http_status", "fetched_at", "landed_at")
-              .withWatermark("landed_at", dedupe_delay)
-              .dropDuplicatesWithinWatermark(["response_id"]))
+              .select("response_id", F.date_trunc("hour", "fetched_at").alias("window_start"), "http_status"))
 
-    def write_partial(batch: DataFrame, batch_id: int) -> None:
-        write_parquet_safe(hourly_counts(batch), os.path.join(store, "partials", f"batch={batch_id:012d}"))
+    def write_seen(batch: DataFrame, batch_id: int) -> None:
+        write_parquet_safe(batch, os.path.join(store, SEEN, f"batch={batch_id:012d}"))
 
-    writer = stream.writeStream.foreachBatch(write_partial).option(
+    writer = stream.writeStream.foreachBatch(write_seen).option(
         "checkpointLocation", os.path.join(store, "_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-PARTIAL_DDL = "window_start timestamp, http_status int, attempts bigint"
+SEEN = "seen"
 
 
 def read_health(spark: SparkSession, store: str) -> DataFrame:
-    path = os.path.join(store, "partials")
+    path = os.path.join(store, SEEN)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], PARTIAL_DDL)
-    partials = spark.read.parquet(path)
-    return (partials.groupBy("window_start", "http_status")
-                    .agg(F.sum("attempts").cast("bigint").alias("attempts")))
+        return spark.createDataFrame([], "window_start timestamp, http_status int, attempts bigint")
+    # Copies of a response are equal, so any one of them will do.
+    seen = spark.read.parquet(path).dropDuplicates(["response_id"])
+    return seen.groupBy("window_start", "http_status").agg(F.count(F.lit(1)).alias("attempts"))
 
 
 def drain_health_stream(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:

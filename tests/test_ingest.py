@@ -181,3 +181,28 @@ def test_resumed_ingest_equals_one_uninterrupted_ingest(spark, case, tmp_path):
     still = resume.pending_requests(spark, requests, store)
     assert_same_rows(spark_rows(still.select("request_id")),
                      spark_rows(requests.join(movie, "request_id", "left_anti").select("request_id")))
+
+
+def test_resume_after_a_stop_within_requests(spark, case, tmp_path):
+    """Stop before any credits and any retry landed; the next session completes the failed requests."""
+    from pyspark.sql import functions as F
+
+    from marquee.plans import resume
+    from marquee.sources.tables import credit_responses, fetch_requests, movie_responses
+    d, expected = case
+    requests, movie, credit = fetch_requests(spark, d), movie_responses(spark, d), credit_responses(spark, d)
+    store = str(tmp_path / "store")
+    resume.run_session(spark, requests, movie.filter("attempt = 1"), credit.filter(F.lit(False)), store)
+    resume.run_session(spark, requests, movie, credit, store)
+    assert_same_rows(spark_rows(resume.loaded_records(spark, store)), _typed_expected(expected), rel=1e-6)
+
+
+def test_only_a_whole_json_value_counts_as_a_body(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.operators.fetch_replay import parse_body
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Bodies made up for the test, some cut off or run together.
+    bodies = {'{"a":1}': '{"a":1}', '{"a":1} xyz': None, '{"a":1,"a":2}': '{"a":2}', '{"a":1},{"b":2}': None, "[1],[2": None, "": None, "null": "null"}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", F.to_json(parse_body(F.col("body"))))
+    assert {r[0]: r[1] for r in rows.collect()} == bodies

@@ -104,13 +104,23 @@ def test_bulk_merge_equals_batch_by_batch_merges(spark, scratch_dir):
     for (m,) in records.select("_month").distinct().collect():
         merge_batch(one_by_one, records.filter(F.col("_month") == m).drop("_month"), m)
     bulk = os.path.join(scratch_dir, "bulk")
-    merge_batches(bulk, records, "_month")
-    merge_batches(bulk, records.filter(F.col("_month") == F.lit("2026-03")), "_month")
+    merge_batches(bulk, records, "_month", "load")
+    merge_batches(bulk, records.filter(F.col("_month") == F.lit("2026-03")), "_month", "load")
     assert_same_rows(spark_rows(read_catalog(spark, bulk)), spark_rows(read_catalog(spark, one_by_one)))
     assert spark.read.parquet(os.path.join(bulk, "batches")).select("batch").distinct().count() == \
         records.select("_month").distinct().count()
 
 
+def test_two_loads_within_a_month_equal_one(spark, scratch_dir):
+    from marquee.operators.upsert import merge_batches
+    records = movie_records(spark, D).withColumn("_month", F.date_format("loaded_at", "yyyy-MM"))
+    early = F.dayofmonth("loaded_at") <= 15
+    merge_batches(scratch_dir, records.filter(early), "_month", "first")
+    merge_batches(scratch_dir, records.filter(~early), "_month", "second")
+    expected = duck_rows(duck_connect(D), reference_sql("upsert_clean_catalog"))
+    assert_same_rows(spark_rows(read_catalog(spark, scratch_dir)), expected)
+
+
 def test_upsert_stream_survives_restart(spark, scratch_dir):
     src = os.path.join(scratch_dir, "records")
     n_files = _split_by_month(spark, "movie_records", src, "loaded_at")
@@ -142,6 +152,34 @@ def test_health_stream_counts_each_response_once_across_batches(spark, scratch_d
     assert_same_rows(spark_rows(read_health(spark, store)), expected)
 
 
+def test_health_stream_counts_files_that_arrive_out_of_order(spark, scratch_dir):
+    src, staged = os.path.join(scratch_dir, "responses"), os.path.join(scratch_dir, "staged")
+    _split_by_month(spark, "movie_responses", src, "landed_at")
+    os.makedirs(staged)
+    store = os.path.join(scratch_dir, "health")
+    for f in sorted(os.listdir(src), reverse=True):
+        os.link(os.path.join(src, f), os.path.join(staged, f))
+        start_health_stream(spark, staged, store).awaitTermination()
+    expected = duck_rows(duck_connect(D), reference_sql("stream_fetch_health"))
+    assert_same_rows(spark_rows(read_health(spark, store)), expected)
+
+
+def test_ingest_stream_keeps_up_with_sources_of_uneven_speed(spark, scratch_dir):
+    """Movie responses come in monthly files, all credits in one, and half the requests are issued after the start."""
+    movie_src, store = os.path.join(scratch_dir, "movie"), os.path.join(scratch_dir, "ingest")
+    _split_by_month(spark, "movie_responses", movie_src, "landed_at")
+    calls, requests = [], fetch_requests(spark, D)
+
+    def known():
+        calls.append(1)
+        return requests if len(calls) > 2 else requests.filter("request_id % 2 = 0")
+
+    credit_src = os.path.join(D, "{credit_responses.parquet}")
+    start_ingest_stream(spark, known, movie_src, credit_src, store).awaitTermination()
+    rows = [[rid] + [norm(e["typed"][c]) for c in RAW_COLUMNS] for rid, e in ref.run(D).items() if e["typed"]]
+    assert_same_rows(spark_rows(read_typed(spark, store)), (["request_id", *RAW_COLUMNS], rows), rel=1e-6)
+
+
 def test_ingest_stream_equals_batch_ingest(spark, scratch_dir):
     movie_src = os.path.join(scratch_dir, "movie")
     credit_src = os.path.join(scratch_dir, "credit")

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import dense_rank_by, ordered_positions, top_k, top_k_per_group
@@ -91,3 +92,23 @@ def test_dense_rank_without_exchange_reuse(spark):
     finally:
         spark.conf.set("spark.sql.exchange.reuse", "true")
     assert {r["id"]: r["rank"] for r in got} == brute_dense_rank(rows, True, by_group=True)
+
+
+def test_positions_are_right_when_ranges_come_from_a_sample(spark):
+    """With this many rows Spark samples to draw the ranges; ``name`` is outside the order and pruned by the query."""
+    df = spark.range(0, 200_000, 1, 7).selectExpr("id % 2 as g", "pmod(xxhash64(id), 1000) as v", "id", "cast(id as string) as name")
+    got = ordered_positions(df, ["g"], [F.col("v").asc(), F.col("id").asc()], num_partitions=6).select("g", "v", "id", "position")
+    expected = F.row_number().over(Window.partitionBy("g").orderBy("v", "id"))
+    assert got.count() == 200_000
+    assert got.withColumn("expected", expected).filter("position <> expected").count() == 0
+
+
+def test_searches_without_conditions_find_every_movie(spark):
+    from marquee.operators.search import run_saved_searches
+    movies = spark.range(3000).selectExpr("id", "concat('m', id) as title", "'Drama|Action' as genres", "'A|B' as cast", "'D' as director", "cast(id % 7 as double) as runtime")
+    searches = spark.createDataFrame([(1, None, None, None, "runtime", True), (2, ["Drama"], "B", None, "runtime", False)],
+                                     "search_id long, all_genres array<string>, cast_name string, director string, sort_column string, sort_descending boolean")
+    got = run_saved_searches(movies, searches, ["runtime"])
+    assert got.count() == 6000 and got.select("search_id", "position").distinct().count() == 6000
+    first = {r.search_id: r.title for r in got.filter("position = 1").collect()}
+    assert first == {1: "m6", 2: "m0"}
