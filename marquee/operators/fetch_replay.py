@@ -110,6 +110,11 @@ def is_object(v: Column, path: str = "$") -> Column:
     return F.try_variant_get(v, path, "struct<>").isNotNull()
 
 
+def lacks_credits(payload: Column) -> Column:
+    """True for a movie payload (as Variant) whose ``credits`` is missing or not an object."""
+    return is_object(payload) & ~is_object(payload, "$.credits")
+
+
 def backfill(outcomes: DataFrame, credit_outcomes: DataFrame) -> DataFrame:
     """Complete payloads lacking an inline ``credits`` object from the credits endpoint.
 
@@ -123,10 +128,9 @@ def backfill(outcomes: DataFrame, credit_outcomes: DataFrame) -> DataFrame:
     """
     fetched = outcomes.filter(F.col("payload").isNotNull()).withColumnRenamed("payload_v", "_v")
     p = F.col("_v")
-    needs = is_object(p) & ~is_object(p, "$.credits")
     credits = credit_outcomes.filter(F.col("payload").isNotNull()).select(
         "request_id", F.col("payload_v").alias("_credits"))
-    j = fetched.withColumn("_needs", needs).join(credits, "request_id", "left")
+    j = fetched.withColumn("_needs", lacks_credits(p)).join(credits, "request_id", "left")
     kept = j.filter(~F.col("_needs") | F.col("_credits").isNotNull())
     entries = F.try_variant_get(p, "$", "map<string,variant>")
     merged = F.to_variant_object(F.map_concat(F.map_filter(entries, lambda k, _: k != F.lit("credits")),

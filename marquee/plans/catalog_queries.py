@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.config import CATALOG_COLUMNS, DEFAULT
 from marquee.functions.columns import split_items
 from marquee.operators import chart_data, clean, nested, ranking, search, summaries
+from marquee.operators.changes import table_changes
 from marquee.operators.metrics import add_kpis
 from marquee.plans.etl import preprocess, preprocess_audit as _audit
 from marquee.schemas import RAW_COLUMNS
@@ -24,6 +25,13 @@ def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preprocess(movie_records(spark, tables_dir))
 
 
+def catalog_changes(spark: SparkSession, tables_dir: str, since: str = "2026-04-01T00:00:00Z") -> DataFrame:
+    """What the records loaded from ``since`` on added to, removed from or changed in the catalog."""
+    records = movie_records(spark, tables_dir)
+    earlier = records.filter(F.col("loaded_at") < F.to_timestamp(F.lit(since)))
+    return table_changes(preprocess(earlier), preprocess(records))
+
+
 # ---------------------------------------------------------------- raw stages
 
 def _keyed(spark: SparkSession, tables_dir: str) -> DataFrame:

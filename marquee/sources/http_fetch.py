@@ -25,9 +25,11 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marquee.schemas import RESPONSES_DDL
 
@@ -96,17 +98,21 @@ def credits_transport(base_url: str, api_key: str, timeout_s: float = 15.0) -> U
 def _parses(body: str | None) -> bool:
     if body is None:
         return False
+    def refuse(word: str):
+        raise ValueError(f"{word} is not JSON")
+
     try:
-        json.loads(body)
-    except ValueError:
+        # Numbers stay text: only their form matters here, and very long ones are valid.
+        json.loads(body, parse_constant=refuse, parse_int=str, parse_float=str)
+    except (ValueError, RecursionError):
         return False
     return True
 
 
 def backoff_seconds(attempt: int, reply: Reply) -> float:
     """Wait after a failed ``attempt`` (1-based) under the retry policy."""
-    header = (reply.retry_after or "").strip()
-    if reply.status == 429 and header.isdigit():
+    header = reply.retry_after or ""
+    if reply.status == 429 and header.isascii() and header.isdigit():
         return float(header)
     return float(2 ** (attempt - 1))
 
@@ -117,12 +123,12 @@ def ends_call(reply: Reply) -> bool:
     return reply.status is not None and 400 <= reply.status < 500 and reply.status != 429
 
 
-def fetch_attempts(request_id: int, movie_id: int, transport: Callable[[int], Reply], max_attempts: int,
-                   sleep: Callable[[float], None], now: Callable[[], dt.datetime]) -> list[dict]:
-    """Every attempt of one request as landed-response rows."""
+def fetch_attempts(request_id: int, movie_id: int, transport: Callable[[Any], Reply], max_attempts: int,
+                   sleep: Callable[[float], None], now: Callable[[], dt.datetime], key: Any = None) -> list[dict]:
+    """Every attempt of one request as landed-response rows; the transport gets ``key``, or else the movie id."""
     rows = []
     for attempt in range(1, max_attempts + 1):
-        reply = transport(movie_id)
+        reply = transport(movie_id if key is None else key)
         fetched = now()
         rows.append({
             "response_id": request_id * ATTEMPT_SLOTS + attempt, "request_id": request_id, "movie_id": movie_id,
@@ -139,9 +145,9 @@ def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def land_responses(requests: DataFrame, transport: Callable[[int], Reply], max_attempts: int = 5,
+def land_responses(requests: DataFrame, transport: Callable[[Any], Reply], max_attempts: int = 5,
                    num_partitions: int | None = None, sleep: Callable[[float], None] = time.sleep,
-                   now: Callable[[], dt.datetime] = _utc_now) -> DataFrame:
+                   now: Callable[[], dt.datetime] = _utc_now, key_col: str = "movie_id") -> DataFrame:
     """Fetch every request of ``requests`` (request_id, movie_id) and return its attempts.
 
     Requests are hash-spread over ``num_partitions`` tasks, and each task
@@ -151,10 +157,13 @@ def land_responses(requests: DataFrame, transport: Callable[[int], Reply], max_a
     :func:`marquee.sources.parquet_io.write_parquet_safe`) before it is used
     more than once. The attempt rows of a rerun task then replace those of
     the failed one.
+
+    The transport is called with the value of ``key_col``, for services that
+    need more than the movie id to find a record.
     """
     if max_attempts >= ATTEMPT_SLOTS:
         raise ValueError(f"max_attempts must be below {ATTEMPT_SLOTS}")
-    keys = requests.select("request_id", "movie_id")
+    keys = requests.select("request_id", "movie_id", F.col(key_col).alias("key"))
     if num_partitions:
         keys = keys.repartition(num_partitions, "request_id")
     schema = pa.schema([
@@ -167,9 +176,9 @@ def land_responses(requests: DataFrame, transport: Callable[[int], Reply], max_a
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, size = [], 0
-            for request_id, movie_id in zip(batch.column("request_id").to_pylist(),
-                                            batch.column("movie_id").to_pylist()):
-                landed = fetch_attempts(request_id, movie_id, transport, max_attempts, sleep, now)
+            for i in range(batch.num_rows):
+                request_id, movie_id, key = (batch.column(c)[i].as_py() for c in ("request_id", "movie_id", "key"))
+                landed = fetch_attempts(request_id, movie_id, transport, max_attempts, sleep, now, key)
                 rows.extend(landed)
                 size += sum(len(row["body"] or "") for row in landed)
                 if size > HELD_CHARS:
