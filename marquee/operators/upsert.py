@@ -24,7 +24,8 @@ from marquee.config import CATALOG_COLUMNS, DEFAULT, PipelineConfig
 from marquee.operators.clean import dedupe_latest
 from marquee.plans.etl import derive_columns, row_rule_flags
 from marquee.schemas import CLEAN_DDL
-from marquee.sources.parquet_io import path_exists, write_parquet_safe
+from marquee.sources.compaction import batch_root, compact, stored_rows
+from marquee.sources.parquet_io import write_parquet_safe
 
 BATCHES = "batches"
 
@@ -41,13 +42,13 @@ def latest_per_id(rows: DataFrame) -> DataFrame:
     return dedupe_latest(rows, ["id"], ["loaded_at"])
 
 
-def batch_path(store: str, batch_id: str) -> str:
-    return os.path.join(store, BATCHES, f"batch={batch_id}")
+def batch_path(spark: SparkSession, store: str, batch_id: str) -> str:
+    return os.path.join(batch_root(spark, store, BATCHES), f"batch={batch_id}")
 
 
 def merge_batch(store: str, raw_batch: DataFrame, batch_id: str, config: PipelineConfig = DEFAULT) -> str:
     """Merge one batch of raw records into the catalog store; returns its folder."""
-    path = batch_path(store, batch_id)
+    path = batch_path(raw_batch.sparkSession, store, batch_id)
     write_parquet_safe(latest_per_id(eligible_rows(raw_batch, config)), path)
     return path
 
@@ -63,19 +64,24 @@ def merge_batches(store: str, raw: DataFrame, batch_col: str, load_id: str, conf
         F.col("_keys_ok") & F.col("_released") & F.col("_dense"))
     rows = eligible.select(F.concat_ws("-", F.lit(load_id), F.col(batch_col).cast("string")).alias("batch"), *CATALOG_COLUMNS, "loaded_at")
     latest = dedupe_latest(rows, ["batch", "id"], ["loaded_at"])
-    path = os.path.join(store, BATCHES)
+    path = batch_root(raw.sparkSession, store, BATCHES)
     write_parquet_safe(latest.hint("rebalance", "batch"), path, partition_by=["batch"], replace_written_partitions=True)
     return path
 
 
 def read_store_rows(spark: SparkSession, store: str) -> DataFrame:
-    """Every merged row of every batch, with loaded_at."""
-    path = os.path.join(store, BATCHES)
-    if not path_exists(spark, path):
+    """Every row that the last compaction kept or a later batch added, with loaded_at."""
+    rows = stored_rows(spark, store, BATCHES)
+    if rows is None:
         return spark.createDataFrame([], f"{CLEAN_DDL}, loaded_at timestamp")
-    return spark.read.parquet(path).drop("batch")
+    return rows.drop("batch")
 
 
 def read_catalog(spark: SparkSession, store: str) -> DataFrame:
     """The current catalog: one row per id, the latest eligible record's values."""
     return latest_per_id(read_store_rows(spark, store)).select(*CATALOG_COLUMNS)
+
+
+def compact_catalog(spark: SparkSession, store: str) -> list[str]:
+    """Keep only the latest row per id of all batches; see :func:`marquee.sources.compaction.compact`."""
+    return compact(spark, store, BATCHES, lambda rows: latest_per_id(rows.drop("batch")))

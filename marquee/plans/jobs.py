@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from marquee.config import DEFAULT
 from marquee.operators import chart_data, search, summaries
 from marquee.operators.metrics import add_kpis
-from marquee.operators.upsert import merge_batches, read_catalog
+from marquee.operators.upsert import compact_catalog, merge_batches, read_catalog
 from marquee.plans import catalog_queries as cq
 from marquee.plans.etl import preprocess
 from marquee.schemas import CLEAN_DDL
-from marquee.session import new_run_dir
+from marquee.session import new_run_dir, remove_made
 from marquee.sources import tables
 from marquee.sources.parquet_io import read_parquet, write_parquet_safe
 from marquee.streaming.health_stream import drain_health_stream
-from marquee.streaming.ingest_stream import drain_ingest_stream
+from marquee.streaming.ingest_stream import compact_records, drain_ingest_stream, process_batch, read_typed
 from marquee.streaming.upsert_stream import drain_upsert_stream
 
 
@@ -73,6 +73,28 @@ def upsert_clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_catalog(spark, store)
 
 
+def compact_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the catalog store and the streamed record store in two loads each, compacting after every load.
+
+    The second load brings what came in the first half of each month, so it
+    also holds records older than those already compacted. Returns the rows
+    of both stores.
+    """
+    catalog, streamed = new_run_dir(spark, "catalog-store"), new_run_dir(spark, "record-store")
+    records, requests = tables.movie_records(spark, tables_dir), tables.fetch_requests(spark, tables_dir)
+    responses = tables.movie_responses(spark, tables_dir).withColumn("endpoint", F.lit("movie")).unionByName(
+        tables.credit_responses(spark, tables_dir).withColumn("endpoint", F.lit("credit")))
+    for number, half in enumerate(("dayofmonth({0}) > 15", "dayofmonth({0}) <= 15")):
+        load = records.filter(half.format("loaded_at")).withColumn("_month", F.date_format("loaded_at", "yyyy-MM"))
+        merge_batches(catalog, load, "_month", f"load-{number}")
+        process_batch(spark, requests, streamed, responses.filter(half.format("landed_at")), number)
+        for replaced in compact_catalog(spark, catalog) + compact_records(spark, streamed):
+            remove_made(spark, replaced)
+    columns = ["title", "vote_count", F.col("popularity").cast("double").alias("popularity")]
+    return read_catalog(spark, catalog).select(F.lit("catalog").alias("store"), F.col("id").cast("bigint").alias("record_key"), *columns).unionByName(
+        read_typed(spark, streamed).select(F.lit("records").alias("store"), F.col("request_id").alias("record_key"), *columns))
+
+
 def stream_upsert_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drain_upsert_stream(spark, tables_dir, new_run_dir(spark, "catalog-stream"))
 

@@ -29,7 +29,24 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or path
 
 
+#: Run folders that this process made; only what lies in them may be removed.
+_made: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     base = shared_dir(spark)
-    return os.path.join(base, "marquee-runs", f"{job}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(base, "marquee-runs", f"{job}-{uuid.uuid4().hex[:12]}")
+    _made.add(path)
+    return path
+
+
+def remove_made(spark: SparkSession, path: str) -> bool:
+    """Remove a folder inside a run folder that this process made; any other is left alone.
+
+    Returns whether the folder was removed.
+    """
+    if ".." in path.split("/") or not any(path.startswith(run + "/") for run in _made):
+        return False
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True))
