@@ -41,20 +41,22 @@ class Tokens:
     """A bundle's tokens with what their distinct singles and pairs are called."""
 
     def __init__(self, docs: pa.Table, hashes: WordHashes):
-        texts = [words_of(text, lower=True) for text in docs.column("text").to_pylist()]
+        texts = [hashes.of(words_of(text, lower=True)) for text in docs.column("text").to_pylist()]
         self.lengths = np.array([len(words) + 1 for words in texts])
         self.trained = np.repeat(docs.column("trained").to_numpy(zero_copy_only=False).astype(bool), self.lengths)
         last = np.cumsum(self.lengths) - 1
         token = np.full(int(self.lengths.sum()), _END, np.uint64)
         inner = np.ones(len(token), bool)
         inner[last] = False
-        token[inner] = np.concatenate([hashes.of(words) for words in texts])
+        token[inner] = np.concatenate(texts)
         before = np.concatenate([[np.uint64(_BEGIN)], token[:-1]])
         before[np.concatenate([[0], last[:-1] + 1])] = _BEGIN
         # Singles also get the mark that stands before the first token, since it is a context.
         self.singles, place = np.unique(np.concatenate([token, before]), return_inverse=True)
+        place = place.astype(np.int32)
         self.token, self.before = place[: len(token)], place[len(token):]
-        self.pairs, self.pair = np.unique(joined(before, token), return_inverse=True)
+        self.pairs, pair = np.unique(joined(before, token), return_inverse=True)
+        self.pair = pair.astype(np.int32)
         self.starts = last + 1 - self.lengths
 
     def counted(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -150,12 +152,16 @@ def _tallied(total: int):
     def tally(batches):
         hashes, width = WordHashes(), 2 - LEAST
 
+        # A function of its own, so that a bundle's arrays are gone before the next one's are made.
+        def cells(docs, sums):
+            tokens = Tokens(docs, hashes)
+            _, bucket, pair, single = _estimates(tokens, sums, total, True)
+            cell = ((bucket * width + step(pair)) * width + step(single))[tokens.trained]
+            return np.unique(cell, return_counts=True)
+
         def rows():
             for _, docs, sums in by_bundle(batches):
-                tokens = Tokens(docs, hashes)
-                _, bucket, pair, single = _estimates(tokens, sums, total, True)
-                cell = ((bucket * width + step(pair)) * width + step(single))[tokens.trained]
-                for at, n in zip(*np.unique(cell, return_counts=True)):
+                for at, n in zip(*cells(docs, sums)):
                     yield at // width // width, at // width % width, at % width, n
 
         yield from batches_of(rows(), _TALLY)
@@ -188,16 +194,22 @@ _SCORED = pa.schema([("doc_id", pa.int64()), ("trained", pa.bool_()), ("n_tokens
 
 
 def _scored(total: int, vocabulary: int, weights: np.ndarray):
+    hashes = WordHashes()
+
+    # A function of its own, so that a bundle's arrays are gone before the next one's are made.
+    def scores(docs: pa.Table, sums: list[tuple]) -> pa.RecordBatch:
+        tokens = Tokens(docs, hashes)
+        count, bucket, pair, single = _estimates(tokens, sums, total, False)
+        per_text = lambda x: np.add.reduceat(x, tokens.starts)
+        known = per_text((count > 0).astype(np.int64))
+        base = per_text(np.log10((count + 0.5) / (total + 0.5 * (vocabulary + 1))))
+        mixed = per_text(np.log10(weights[bucket, 0] * pair + weights[bucket, 1] * single + weights[bucket, 2] / (vocabulary + 1)))
+        columns = [docs.column("doc_id").combine_chunks(), docs.column("trained").combine_chunks(), tokens.lengths, known, base, mixed]
+        return pa.RecordBatch.from_arrays([c if isinstance(c, (pa.Array, pa.ChunkedArray)) else pa.array(c, t) for c, t in zip(columns, _SCORED.types)], schema=_SCORED)
+
     def score(batches):
-        hashes = WordHashes()
         for _, docs, sums in by_bundle(batches):
-            tokens = Tokens(docs, hashes)
-            count, bucket, pair, single = _estimates(tokens, sums, total, False)
-            mixed = weights[bucket, 0] * pair + weights[bucket, 1] * single + weights[bucket, 2] / (vocabulary + 1)
-            per_text = lambda x: np.add.reduceat(x, tokens.starts)
-            base = np.log10((count + 0.5) / (total + 0.5 * (vocabulary + 1)))
-            columns = [docs.column("doc_id").combine_chunks(), docs.column("trained").combine_chunks(), tokens.lengths, per_text((count > 0).astype(np.int64)), per_text(base), per_text(np.log10(mixed))]
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, (pa.Array, pa.ChunkedArray)) else pa.array(c, t) for c, t in zip(columns, _SCORED.types)], schema=_SCORED)
+            yield scores(docs, sums)
 
     return score
 
