@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: There are at least this many bundles, and more so that none has many more bytes than this.
-BUNDLES, BUNDLE_BYTES = 64, 12_000_000
+BUNDLES, BUNDLE_BYTES = 64, 6_000_000
 
 _ROW = pa.schema([("bundle", pa.int32()), ("kind", pa.int32()), ("place", pa.int32()), ("data", pa.binary()), ("more", pa.binary())])
 ROW_DDL = "bundle int, kind int, place int, data binary, more binary"
@@ -26,7 +26,7 @@ def number_of_bundles(docs: DataFrame, text_col: str = "text") -> int:
 
 
 def _packed(batches):
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))
     held, size = [], 0
 
     def rows() -> Iterator[tuple]:

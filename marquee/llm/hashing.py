@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 
 #: Words whose hashes a task remembers; the memory is emptied when full.
 REMEMBERED_WORDS = 400_000
@@ -80,6 +81,16 @@ def hashed_runs(texts: list[list[bytes]], hashes: WordHashes, *widths: int) -> I
         start += len(words)
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as few bytes: all first bytes, then all second ones and so on, compressed, since the upper ones are mostly zero."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def unsqueezed(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 def chunks(rows: Iterator[tuple], at: int, words: int = 200_000, lower: bool = False) -> Iterator[tuple[list[tuple], list[list[bytes]]]]:
     """Rows in groups, with the words of the text in column ``at``; a group ends once it has so many words."""
     held, split, total = [], [], 0

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.bundles import ROW_DDL, by_bundle, gathered, number_of_bundles, packed_texts
 from marquee.llm.columns import stored
-from marquee.llm.hashing import WordHashes, batches_of, joined, words_of
+from marquee.llm.hashing import WordHashes, batches_of, joined, squeezed, unsqueezed, words_of
 
 #: One bundle in so many is left out of the counts that the weights are fitted with.
 FOLDS = 10
@@ -45,19 +45,23 @@ class Tokens:
         self.lengths = np.array([len(words) + 1 for words in texts])
         self.trained = np.repeat(docs.column("trained").to_numpy(zero_copy_only=False).astype(bool), self.lengths)
         last = np.cumsum(self.lengths) - 1
-        token = np.full(int(self.lengths.sum()), _END, np.uint64)
+        self.starts = last + 1 - self.lengths
+        # One more element for the mark that stands before the first token, since it is a context.
+        token = np.full(int(self.lengths.sum()) + 1, _END, np.uint64)
+        token[-1] = _BEGIN
         inner = np.ones(len(token), bool)
-        inner[last] = False
+        inner[last], inner[-1] = False, False
         token[inner] = np.concatenate(texts)
-        before = np.concatenate([[np.uint64(_BEGIN)], token[:-1]])
-        before[np.concatenate([[0], last[:-1] + 1])] = _BEGIN
-        # Singles also get the mark that stands before the first token, since it is a context.
-        self.singles, place = np.unique(np.concatenate([token, before]), return_inverse=True)
-        place = place.astype(np.int32)
-        self.token, self.before = place[: len(token)], place[len(token):]
-        self.pairs, pair = np.unique(joined(before, token), return_inverse=True)
+        del texts, inner
+        before = np.roll(token, 1)[:-1]
+        before[self.starts] = _BEGIN
+        self.pairs, pair = np.unique(joined(before, token[:-1]), return_inverse=True)
         self.pair = pair.astype(np.int32)
-        self.starts = last + 1 - self.lengths
+        del before, pair
+        self.singles, place = np.unique(token, return_inverse=True)
+        place = place.astype(np.int32)
+        self.token, self.before = place[:-1], np.roll(place, 1)[:-1]
+        self.before[self.starts] = place[-1]
 
     def counted(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
         """Distinct hashes by order, with how often the training texts have them."""
@@ -72,17 +76,15 @@ def _slices(hashes: np.ndarray, parts: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(hashes, edges), [len(hashes)]])
 
 
-def _short(hashes: np.ndarray, order: int) -> bytes:
-    """Single tokens keep 64 bits. Of pairs, which are far more, five bytes within a part tell enough apart."""
-    return hashes.tobytes() if order == _ONE else hashes.view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+def _short(hashes: np.ndarray, order: int, parts: int) -> bytes:
+    """Sorted hashes by their distances. Of pairs, which are far more than single tokens, 40 bits within a part tell enough apart."""
+    if order == _TWO:
+        hashes = hashes >> np.uint64(max(0, 24 - parts.bit_length()))
+    return squeezed(np.diff(hashes, prepend=np.uint64(0)))
 
 
-def _long(data: bytes, order: int) -> np.ndarray:
-    if order == _ONE:
-        return np.frombuffer(data, np.uint64)
-    out = np.zeros((len(data) // 5, 8), np.uint8)
-    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return out.view(np.uint64).ravel()
+def _long(data: bytes) -> np.ndarray:
+    return np.cumsum(unsqueezed(data, np.uint64), dtype=np.uint64)
 
 
 _SENT = pa.schema([("part", pa.int32()), ("n", pa.int32()), ("bundle", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
@@ -97,9 +99,9 @@ def _counts(parts: int):
             for bundle, docs, _ in by_bundle(batches):
                 for order, (keys, counts) in Tokens(docs, hashes).counted().items():
                     at = _slices(keys, parts)
-                    for part in range(parts):
+                    for part in np.flatnonzero(np.diff(at)):
                         own = slice(at[part], at[part + 1])
-                        yield part, order, bundle, _short(keys[own], order), counts[own].astype(np.uint32).tobytes()
+                        yield int(part), order, bundle, _short(keys[own], order, parts), squeezed(counts[own].astype(np.uint32))
 
         yield from batches_of(rows(), _SENT, lambda row: len(row[3]), 4_000_000)
 
@@ -118,7 +120,7 @@ def _summed(batches):
         words = total[keys != _BEGIN] if order == _ONE else total[:0]
         figures = int(words.sum()), int((words > 0).sum())
         for bundle, own in zip(bundles, np.split(place, np.cumsum(lengths)[:-1])):
-            yield bundle, order, part, total[own].astype(np.uint32).tobytes(), rest[own].astype(np.uint32).tobytes() if bundle % FOLDS == 0 else None, *figures
+            yield bundle, order, part, squeezed(total[own].astype(np.uint32)), squeezed(rest[own].astype(np.uint32)) if bundle % FOLDS == 0 else None, *figures
             figures = 0, 0
 
     part, order, held = None, None, []
@@ -128,14 +130,14 @@ def _summed(batches):
                 if held:
                     yield from batches_of(answers(order, *zip(*held)), _SUMS, lambda row: len(row[3]), 4_000_000)
                 part, order, held = now, n, []
-            held.append((bundle, _long(hashes, n), np.frombuffer(counts, np.uint32)))
+            held.append((bundle, _long(hashes), unsqueezed(counts, np.uint32)))
     if held:
         yield from batches_of(answers(order, *zip(*held)), _SUMS, lambda row: len(row[3]), 4_000_000)
 
 
 def _estimates(tokens: Tokens, sums: list[tuple], total: int, left_out: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For every token: its count, the bucket of its context, and the estimates from the pair and from the token."""
-    by_order = {order: np.concatenate([np.frombuffer(more if left_out else data, np.uint32) for n, _, data, more in sums if n == order]).astype(float) for order in (_ONE, _TWO)}
+    by_order = {order: np.concatenate([unsqueezed(more if left_out else data, np.uint32) for n, _, data, more in sums if n == order]).astype(float) for order in (_ONE, _TWO)}
     count, context, pair = by_order[_ONE][tokens.token], by_order[_ONE][tokens.before], by_order[_TWO][tokens.pair]
     bucket = np.minimum(np.frexp(context)[1], BUCKETS - 1)
     return count, bucket, pair / np.maximum(context, 1), count / max(total, 1)
