@@ -220,7 +220,8 @@ def capture_histories(archives: DataFrame, folder: str) -> DataFrame:
     ``offset``, ``payload_bytes``, ``payload_digest`` (base32 SHA-1),
     ``record_type`` and ``refers_to``. No archives give no rows.
     """
-    runs = stored(archives.repartition("archive").mapInArrow(_run(folder), _CAPTURE))
+    # Each partition of the list is read by a task. An exchange of so few bytes would end in one.
+    runs = stored(archives.mapInArrow(_run(folder), _CAPTURE))
     n = runs.count()
     ranges = max(RANGES, -(-n // RANGE_CAPTURES))
     keys = ["url_key", "captured_at", F.coalesce("page_id", F.lit(2**63 - 1)).alias("page")]
