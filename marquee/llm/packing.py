@@ -37,14 +37,18 @@ class Bins:
         self.marks: list[int] = []
         self.last: tuple | None = None
 
-    def _fits(self, size: int, clashes: tuple[int, ...], start: tuple[int, int]) -> tuple[int, int] | None:
-        """Room and place of the tightest bin in which no bitmap of ``clashes`` is full."""
+    def _free(self, bin_: int, clashes: tuple[int, ...]) -> bool:
+        """Whether no bitmap of ``clashes`` is full in a bin."""
+        marks = self.marks[bin_]
+        return not any(marks & clash == clash for clash in clashes)
+
+    def _fits(self, clashes: tuple[int, ...], start: tuple[int, int]) -> tuple[int, int] | None:
+        """Room and place of the tightest bin, from ``start`` on, that is free of conflict."""
         room, place = start
         while True:
             bins = self.by_room[room]
             for at in range(place, len(bins)):
-                marks = self.marks[bins[at]]
-                if not any(marks & clash == clash for clash in clashes):
+                if self._free(bins[at], clashes):
                     return room, at
             above = self.rooms >> (room + 1)
             if not above:
@@ -53,11 +57,16 @@ class Bins:
 
     def put(self, size: int, clashes: tuple[int, ...]) -> tuple[int, int]:
         """Bin for a piece, and the words before it there; it takes the first free bit of each clash bitmap."""
-        kind = (size, clashes)
-        # Like pieces come one after another. Bins that refused the last one refuse this one too.
-        start = self.last[1] if self.last and self.last[0] == kind else (size, 0)
-        found = self._fits(size, clashes, start) if start else None
-        self.last = (kind, found)
+        kind, found, start = (size, clashes), None, (size, 0)
+        if self.last and self.last[0] == kind:
+            # Like pieces come one after another. The bin that took the last one is now the tightest;
+            # those that refused it refuse this one too, so the search goes on where it stopped.
+            _, start, latest = self.last
+            room = self.capacity - self.used[latest]
+            if room >= size and self._free(latest, clashes):
+                found = room, len(self.by_room[room]) - 1
+        if not found and start:
+            found = start = self._fits(clashes, start)
         if found:
             room, at = found
             chosen = self.by_room[room].pop(at)
@@ -75,6 +84,7 @@ class Bins:
         if left:
             self.by_room[left].append(chosen)
             self.rooms |= 1 << left
+        self.last = (kind, start, chosen)
         return chosen, before
 
 

@@ -130,6 +130,31 @@ def test_best_fit_takes_the_tightest_bin():
     assert [bins.put(4, (1,))[0], bins.put(4, (1,))[0], bins.put(2, ())[0]] == [2, 3, 2]
 
 
+@pytest.mark.parametrize("clashes, expected", [((), [0, 0, 0, 1, 1, 1, 2]), ((0b11,), [0, 0, 1, 1, 2, 2, 3]), ((0b11, 0b100), [0, 1, 2, 3, 4, 5, 6])])
+def test_like_pieces_fill_a_bin_before_the_next(clashes, expected):
+    bins = packing.Bins(10)
+    assert [bins.put(3, clashes)[0] for _ in range(7)] == expected
+
+
+def test_bins_equal_a_plain_best_fit():
+    """Every piece goes where a search of all bins finds the least room, however like pieces follow each other."""
+    rnd = np.random.default_rng(5)
+    kinds = [(int(size), clashes) for size in rnd.integers(1, 30, 60) for clashes in ((), (0b111,), (0b11000, 0b100000))]
+    bins, rooms, marks = packing.Bins(64), [], []
+    for size, clashes in (kinds[k] for k in rnd.integers(0, len(kinds), 300) for _ in range(rnd.integers(1, 9))):
+        fits = [room for room, held in zip(rooms, marks) if room >= size and all(held & clash != clash for clash in clashes)]
+        chosen, before = bins.put(size, clashes)
+        if chosen == len(rooms):
+            assert not fits
+            rooms.append(64)
+            marks.append(0)
+        else:
+            assert rooms[chosen] == min(fits) and all(marks[chosen] & clash != clash for clash in clashes)
+        assert before == 64 - rooms[chosen]
+        rooms[chosen] -= size
+        marks[chosen] = bins.marks[chosen]
+
+
 def test_fluency_counts_and_learns(docs_of):
     texts = [" ".join(f"a{(k * 7 + i) % 50} b{(k * 7 + i) % 50}" for k in range(40)) for i in range(60)]
     rows = interpolation.score_texts(docs_of(texts), "doc_id % 5 <> 1").collect()
