@@ -48,7 +48,6 @@ BASE_RULES = (
 )
 
 RULES = (
-    Rule("at_most_words", "n_words", "one", most=1_000_000),
     Rule("mean_word_length", "word_chars", "n_words", least=2, most=20),
     Rule("symbols_per_word", "n_symbols", "n_words", most=0.10),
     Rule("stop_words_per_word", "n_stop_words", "n_words", least=0.02),

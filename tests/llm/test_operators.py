@@ -43,6 +43,12 @@ def test_quality_measures(docs_of):
     assert got[1].kept and [r.doc_id for r in quality.keep_good(docs).collect()] == [1]
 
 
+def test_very_long_clean_texts_are_kept(docs_of):
+    docs = docs_of([" ".join(f"the w{i}" for i in range(500_001))])
+    row = quality.judge(docs).select("n_words", "kept", "failed_rules").first()
+    assert (row.n_words, row.kept, row.failed_rules) == (1_000_002, True, [])
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 3, 5, 97, 1000])
 def test_permutation_is_one_to_one(spark, n):
     rows = spark.range(n).select(sharding.permuted(F.col("id"), n, 7).alias("p"))
