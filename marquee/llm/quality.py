@@ -27,6 +27,9 @@ STOP_WORDS = (
     "el", "los", "las", "y", "en", "del", "por", "con", "una", "se",
 )
 
+#: Codes of the languages that STOP_WORDS covers.
+STOP_WORD_LANGUAGES = ("en", "eng", "de", "deu", "ger", "fr", "fra", "fre", "es", "spa")
+
 #: Words in a window whose repetition counts as boilerplate.
 REPEAT_WINDOW = 8
 
@@ -50,7 +53,7 @@ BASE_RULES = (
 RULES = (
     Rule("mean_word_length", "word_chars", "n_words", least=2, most=20),
     Rule("symbols_per_word", "n_symbols", "n_words", most=0.10),
-    Rule("stop_words_per_word", "n_stop_words", "n_words", least=0.02),
+    Rule("stop_words_per_word", "n_stop_words", "n_covered_words", least=0.02),
     Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.50),
 )
 
@@ -77,7 +80,15 @@ def _repeat_words(words: Column) -> Column:
     return F.when(F.size(words) < width, F.lit(0)).otherwise(let(F.transform(words, lambda w: F.xxhash64(w)), count))
 
 
-def _measures(text: Column) -> Column:
+def _covered(docs: DataFrame, lang_col: str) -> Column:
+    """Whether STOP_WORDS can judge a text: not if it is known to be in another language."""
+    if lang_col.lower() not in {c.lower() for c in docs.columns}:
+        return F.lit(True)
+    code = F.lower(F.regexp_extract(F.col(lang_col).cast("string"), r"^\s*([^\s_-]*)", 1))
+    return F.coalesce(code.isin("", *STOP_WORD_LANGUAGES), F.lit(True))
+
+
+def _measures(text: Column, covered: Column) -> Column:
     """Every measure the rules name, as one struct computed from one split of the text."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
@@ -85,6 +96,7 @@ def _measures(text: Column) -> Column:
         return F.struct(
             F.lit(1).cast("long").alias("one"),
             F.size(words).cast("long").alias("n_words"),
+            F.when(covered, F.size(words)).otherwise(0).cast("long").alias("n_covered_words"),
             F.length(F.regexp_replace(text, SPACES, "")).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
@@ -105,23 +117,25 @@ def _broken(measures: Column, rules: Sequence[Rule]) -> Column:
     return F.array_compact(F.array(*[breaks(rule) for rule in rules]))
 
 
-def _verdict(text: Column, rules: Sequence[Rule]) -> Column:
+def _verdict(text: Column, covered: Column, rules: Sequence[Rule]) -> Column:
     """The measures of a text with the names of the rules it breaks, as one struct."""
     def of(m: Column) -> Column:
         return F.struct(m.alias("of"), _broken(m, BASE_RULES).alias("base"), _broken(m, rules).alias("more"))
-    return let(_measures(F.coalesce(text, F.lit(""))), of)
+    return let(_measures(F.coalesce(text, F.lit("")), covered), of)
 
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_stop_words", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
-def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` with the measures of every text and its verdict.
 
     Adds :data:`MEASURES`, ``base_failed``, ``failed_rules`` (names, base
     rules first) and ``kept``; columns of these names that ``docs`` already
-    has are replaced. Null and empty texts have no words and fail. Repeated
-    rows are judged alike, each by itself. A table without rows gives none.
+    has are replaced. Null and empty texts have no words and fail. The rule on
+    stop words leaves out texts whose ``lang_col`` names a language without a
+    list; without a language, a text must pass it. Repeated rows are judged
+    alike, each by itself. A table without rows gives none.
     """
     names = {name: fresh(docs, f"_{name}") for name in (*MEASURES, "base", "more")}
 
@@ -129,7 +143,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text"
         return F.array(F.struct(*[v["of"][name].alias(names[name]) for name in MEASURES], v["base"].alias(names["base"]), v["more"].alias(names["more"])))
 
     # Taken out of the struct by a generator, which the optimizer never repeats for each column.
-    judged = docs.select("*", F.inline(let(_verdict(F.col(text_col), rules), flat)))
+    judged = docs.select("*", F.inline(let(_verdict(F.col(text_col), _covered(docs, lang_col), rules), flat)))
     base, more = F.col(names["base"]), F.col(names["more"])
     return judged.withColumns({
         **{name: F.col(names[name]) for name in MEASURES},
@@ -139,6 +153,6 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text"
     }).drop(*names.values())
 
 
-def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The documents that break no rule, with their own columns only."""
-    return docs.filter(let(_verdict(F.col(text_col), rules), lambda v: (F.size(v["base"]) == 0) & (F.size(v["more"]) == 0)))
+    return docs.filter(let(_verdict(F.col(text_col), _covered(docs, lang_col), rules), lambda v: (F.size(v["base"]) == 0) & (F.size(v["more"]) == 0)))

@@ -43,6 +43,15 @@ def test_quality_measures(docs_of):
     assert got[1].kept and [r.doc_id for r in quality.keep_good(docs).collect()] == [1]
 
 
+def test_stop_words_judge_only_their_languages(docs_of):
+    text = " ".join(f"sana{i}" for i in range(30))
+    langs = ["fi", "ru-RU", "en", "DE_at", "", None]
+    docs = docs_of([], [(i, text, lang, "s", 0) for i, lang in enumerate(langs)])
+    kept = {r.doc_id: r.kept for r in quality.judge(docs).collect()}
+    assert kept == {0: True, 1: True, 2: False, 3: False, 4: False, 5: False}
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == {0, 1} and not quality.keep_good(docs.drop("lang")).count()
+
+
 def test_very_long_clean_texts_are_kept(docs_of):
     docs = docs_of([" ".join(f"the w{i}" for i in range(500_001))])
     row = quality.judge(docs).select("n_words", "kept", "failed_rules").first()
