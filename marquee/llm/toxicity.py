@@ -9,7 +9,7 @@ positive-unlabelled learning).
 
 Several logistic models learn from random samples of bounded size, each in a
 task of its own. Their mean scores every text, which is one pass over the
-corpus.
+corpus. What score counts as toxic is then settled on all texts, not on samples.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ LEAST_TEXTS = 10
 #: The score that as many unlabelled texts reach as should be toxic.
 THRESHOLD = 0.3
 
+#: Margins are counted in so many steps per unit to find the one for THRESHOLD.
+STEPS = 1_000
+
 
 class Features(dict):
     """The features of words, worked out once while remembered.
@@ -77,13 +80,12 @@ def _featured(batches):
 
 
 def train(toxic: list[np.ndarray], other: list[np.ndarray], prior: float, steps: int = 150, rate: float = 0.1, decay: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic model, the last one for the constant, by gradient descent on the non-negative risk.
+    """Weights of a logistic model, without its constant, by gradient descent on the non-negative risk.
 
     Each text is a list of feature numbers and counts as a vector of equal
     values of length one. ``prior`` is the share of toxic texts among the
-    others. The constant is set last, so that this share of them scores at
-    least THRESHOLD: training on positive and unlabelled texts ranks well but
-    leaves scores too low.
+    others. The constant is left to :func:`constant`: training on positive and
+    unlabelled texts ranks well but leaves scores too low.
     """
     texts = [*toxic, *other]
     lengths = np.array([len(x) for x in texts])
@@ -106,10 +108,8 @@ def train(toxic: list[np.ndarray], other: list[np.ndarray], prior: float, steps:
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         move = rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         w, b = w - move[:-1], b - move[-1]
-    margins = np.sort(np.bincount(where, w[column] * value, len(texts))[~positive])
-    b = np.log(THRESHOLD / (1 - THRESHOLD)) - margins[min(int((1 - prior) * len(margins)), len(margins) - 1)]
-    out = np.zeros(FEATURES + 1)
-    out[used], out[-1] = w, b
+    out = np.zeros(FEATURES)
+    out[used] = w
     return out
 
 
@@ -132,8 +132,8 @@ def _trained(prior: float):
     return fit
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> np.ndarray | None:
-    """The mean of MODELS models; None if there is nothing to learn from.
+def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float] | None:
+    """The mean weights of MODELS models, and the prior; None if there is nothing to learn from.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``toxic``. The prior is the share of toxic texts among the labelled ones.
@@ -153,7 +153,31 @@ def learn(docs: DataFrame, labels: DataFrame) -> np.ndarray | None:
     rows = toxic.unionByName(other).select("models", "toxic", "text").mapInArrow(_featured, "model int, toxic boolean, features array<int>")
     models = stored(rows.repartition(16 * MODELS, "model").sortWithinPartitions("model", "toxic", "features").mapInArrow(_trained(n_toxic / n_labels), "weights binary"))
     found = [np.frombuffer(row.weights) for row in models.collect()]
-    return np.mean(found, axis=0) if found else None
+    return (np.mean(found, axis=0), n_toxic / n_labels) if found else None
+
+
+def constant(margins: DataFrame, prior: float) -> float:
+    """What to add to every ``margin`` so that a share ``prior`` of them scores at least THRESHOLD."""
+    step = F.floor(F.greatest(F.lit(-30), F.least(F.lit(30), "margin")) * STEPS)
+    steps, n = np.array(sorted(margins.groupBy(step).count().collect(), reverse=True), np.int64).reshape(-1, 2).T
+    lowest = steps[np.searchsorted(np.cumsum(n), prior * n.sum())] / STEPS
+    # A little more, so that rounding leaves no text just below.
+    return float(np.log(THRESHOLD / (1 - THRESHOLD)) - lowest + 1e-9)
+
+
+def _margins(shared):
+    schema = pa.schema([("doc_id", pa.int64()), ("usable", pa.bool_()), ("margin", pa.float64())])
+
+    def measure(batches):
+        known, weights = Features(), shared.value
+
+        def one(text):
+            found = known.of(text)
+            return float(weights[found].sum() / max(1, len(found)) ** 0.5)
+
+        yield from batches_of(((doc_id, usable, one(text)) for doc_id, usable, text in rows_of(batches, "doc_id", "usable", "text")), schema)
+
+    return measure
 
 
 def score(docs: DataFrame, labels: DataFrame, usable: str, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -165,18 +189,12 @@ def score(docs: DataFrame, labels: DataFrame, usable: str, threshold: float = TH
     toxic labels, every score is 0. A table without rows gives none.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    weights = learn(docs.filter(usable), labels.filter(usable).select("doc_id", "toxic").filter("doc_id is not null and toxic is not null"))
-    shared = docs.sparkSession.sparkContext.broadcast(None if weights is None else weights)
-
-    def scored(batches):
-        known, weights = Features(), shared.value
-
-        def one(text):
-            if weights is None:
-                return 0.0
-            found = known.of(text)
-            return float(1 / (1 + np.exp(-np.clip(weights[found].sum() / max(1, len(found)) ** 0.5 + weights[-1], -30, 30))))
-
-        yield from batches_of(((doc_id, one(text)) for doc_id, text in rows_of(batches, "doc_id", "text")), pa.schema([("doc_id", pa.int64()), ("score", pa.float64())]))
-
-    return docs.mapInArrow(scored, "doc_id long, score double").withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    learned = learn(docs.filter(usable), labels.filter(usable).select("doc_id", "toxic").filter("doc_id is not null and toxic is not null"))
+    if learned is None:
+        scores = docs.select("doc_id", F.lit(0.0).alias("score"))
+    else:
+        weights, prior = learned
+        margins = stored(docs.withColumn("usable", F.coalesce(F.expr(usable), F.lit(False))).mapInArrow(_margins(docs.sparkSession.sparkContext.broadcast(weights)), "doc_id long, usable boolean, margin double"))
+        margin = F.col("margin") + constant(margins.filter("usable"), prior)
+        scores = margins.select("doc_id", (1 / (1 + F.exp(-margin))).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -202,6 +202,15 @@ def test_toxicity_on_held_out_texts(spark, docs_of):
     assert right > 0.9 * len(rows) and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_toxic_share_holds_for_all_texts(spark, docs_of, monkeypatch):
+    """As many texts reach the threshold as the labels call for, also where models learn from few. The insults are made up for the test."""
+    monkeypatch.setattr(toxicity, "OTHER_TEXTS", 150)
+    texts = [prose(i, 40, 60) + " grumblor" * (i % 6 == 0) + f" {'snarfwit' if i % 4 else 'plain'}" for i in range(1200)]
+    labels = spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(0, 1200)], "doc_id long, toxic int")
+    rows = [r for r in toxicity.score(docs_of(texts), labels, "doc_id % 5 <> 1").collect() if r.doc_id % 5 != 1]
+    assert len(rows) == 960 and 160 <= sum(r.predicted for r in rows) <= 162
+
+
 def test_archives_round_trip_in_order(spark):
     pages = [(i, f"http://www.site{i % 3}.org/p{i % 7}?q=é {i}", f"<p>page {i % 20}\r\n\r\nWARC/1.1\r\n</p>") for i in range(50)] + [(None, None, None), (60, "", "")]
     rows = warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4)).collect()
