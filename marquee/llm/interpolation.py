@@ -120,7 +120,7 @@ def _summed(batches):
         words = total[keys != _BEGIN] if order == _ONE else total[:0]
         figures = int(words.sum()), int((words > 0).sum())
         for bundle, own in zip(bundles, np.split(place, np.cumsum(lengths)[:-1])):
-            yield bundle, order, part, squeezed(total[own].astype(np.uint32)), squeezed(rest[own].astype(np.uint32)) if bundle % FOLDS == 0 else None, *figures
+            yield bundle, order, part, squeezed(total[own].astype(np.uint64)), squeezed(rest[own].astype(np.uint64)) if bundle % FOLDS == 0 else None, *figures
             figures = 0, 0
 
     part, order, held = None, None, []
@@ -137,7 +137,7 @@ def _summed(batches):
 
 def _estimates(tokens: Tokens, sums: list[tuple], total: int, left_out: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For every token: its count, the bucket of its context, and the estimates from the pair and from the token."""
-    by_order = {order: np.concatenate([unsqueezed(more if left_out else data, np.uint32) for n, _, data, more in sums if n == order]).astype(float) for order in (_ONE, _TWO)}
+    by_order = {order: np.concatenate([unsqueezed(more if left_out else data, np.uint64) for n, _, data, more in sums if n == order]).astype(float) for order in (_ONE, _TWO)}
     count, context, pair = by_order[_ONE][tokens.token], by_order[_ONE][tokens.before], by_order[_TWO][tokens.pair]
     bucket = np.minimum(np.frexp(context)[1], BUCKETS - 1)
     return count, bucket, pair / np.maximum(context, 1), count / max(total, 1)

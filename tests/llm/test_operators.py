@@ -3,12 +3,15 @@
 import math
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm import interpolation, minhash, mixing, packing, quality, repeats, sharding, topk_search, toxicity, warc
+from marquee.llm.hashing import squeezed
 
 ODD = [(None, "a text without an id", None, None, None), (1, None, None, None, None), (2, "", "en", "s0", 0), (3, "twice the same row", "en", "s1", 18), (3, "twice the same row", "en", "s1", 18)]
 
@@ -181,6 +184,16 @@ def test_fluency_counts_and_learns(docs_of):
         assert r.trained or r.score > 0.8 * base
 
 
+def test_sums_of_very_frequent_words_do_not_wrap():
+    key, count = squeezed(np.array([7], np.uint64)), squeezed(np.array([3_000_000_000], np.uint32))
+    sent = pa.RecordBatch.from_pylist([{"part": 0, "n": 1, "bundle": b, "hashes": key, "counts": count} for b in (10, 11)], schema=interpolation._SENT)
+    rows = [row for batch in interpolation._summed([sent]) for row in batch.to_pylist()]
+    tokens = SimpleNamespace(token=np.array([0]), before=np.array([0]), pair=np.array([0]))
+    for left_out, expected in ((False, 6e9), (True, 3e9)):
+        sums = [(order, 0, rows[0]["data"], rows[0]["more"]) for order in (1, 2)]
+        assert interpolation._estimates(tokens, sums, 10**10, left_out)[0][0] == expected
+
+
 def test_top_k_equals_brute_force(spark):
     rnd = np.random.default_rng(3)
     vectors = {i: rnd.integers(-3, 4, 5) / 4 for i in range(700)}
