@@ -132,7 +132,7 @@ def _packed(capacity: int):
     return pack
 
 
-def pack(docs: DataFrame, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def pack(docs: DataFrame, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", cluster_col: str | None = None) -> DataFrame:
     """Where every document goes: one row per piece.
 
     Returns ``doc_id``, ``piece`` (from 0), ``first_word`` (where the piece
@@ -141,9 +141,16 @@ def pack(docs: DataFrame, capacity: int = 2048, id_col: str = "doc_id", text_col
     full pieces and a rest. Null and empty texts have no pieces. Rows that
     repeat an id are packed each by itself, apart if their texts are equal.
     Null sources do not conflict. A table without rows gives none.
+
+    Copies are equal texts, or, with ``cluster_col``, documents with the same
+    value there, such as the ``component_id`` of near duplicates; where it is
+    null, the text counts.
     """
+    same = F.xxhash64(text_col)
+    if cluster_col:
+        same = F.when(F.col(cluster_col).isNotNull(), F.xxhash64(cluster_col)).otherwise(same)
     size = F.col("size")
-    sized = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"), F.xxhash64(text_col).alias("same"), word_count(F.col(text_col)).alias("size")).filter("size > 0")
+    sized = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"), same.alias("same"), word_count(F.col(text_col)).alias("size")).filter("size > 0")
     pieces = sized.select("*", F.explode(F.sequence(F.lit(0), F.floor((size - 1) / capacity).cast("int"))).alias("piece"))
     pieces = pieces.withColumn("first_word", F.col("piece").cast("long") * capacity).withColumn("n_words", F.least(size - F.col("first_word"), F.lit(capacity)).cast("int"))
     groups = max(GROUPS, -(-docs.count() // GROUP_PIECES))

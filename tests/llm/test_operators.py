@@ -142,6 +142,14 @@ def test_bins_hold_every_word_once_and_no_copies_together(docs_of):
         assert len({texts[p[2]] for p in pieces}) == len(pieces)
 
 
+def test_documents_of_a_cluster_are_kept_apart(docs_of):
+    docs = docs_of([prose(i, 5) for i in range(200)]).withColumns({"source": F.lit(None), "cluster": F.when(F.col("doc_id") < 150, F.col("doc_id") % 2)})
+    bins = defaultdict(list)
+    for r in packing.pack(docs, capacity=100, cluster_col="cluster").collect():
+        bins[r.bin_id].append(r.doc_id % 2 if r.doc_id < 150 else None)
+    assert all(clusters.count(c) <= 1 for clusters in bins.values() for c in (0, 1)) and max(map(len, bins.values())) > 1
+
+
 def test_best_fit_takes_the_tightest_bin():
     bins = packing.Bins(10)
     assert [bins.put(size, ())[0] for size in (7, 6, 3, 4)] == [0, 1, 0, 1]
