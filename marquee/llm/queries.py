@@ -7,10 +7,13 @@ only choose parameters and columns; the work is in the operators' modules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import interpolation, minhash, mixing, packing, quality, repeats, sharding, topk_search, toxicity, warc
+from marquee.llm import (decontaminate, fill_in_middle, interpolation, minhash, mixing, packing, quality, repeats, sharding, topk_search, toxicity,
+                         vector_codes, warc)
 from marquee.llm.columns import SPACES
 from marquee.sources.tables import table_path
 
@@ -80,3 +83,31 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as its WARC record tells it, in the order of the merged capture index."""
     captures = warc.archive_pages(_table(spark, tables_dir, "pages"))
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "range", "place")
+
+
+def _checksum(text: Column) -> Column:
+    return F.sha2(F.encode(text, "UTF-8"), 256)
+
+
+def rearrange_for_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged to teach a model to fill in its middle, with checksums of the result and of the text restored from it."""
+    cut = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    back = fill_in_middle.restored(F.col("text"), F.col("form"))
+    return cut.select("doc_id", F.col("n_units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+                      _checksum(F.col("text")).alias("output_sha256"), _checksum(back).alias("restored_sha256"))
+
+
+def remove_test_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document come from benchmark items, and from which."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    clean = decontaminate.decontaminate(docs, _table(spark, tables_dir, "benchmark"), length=10, coverage=1.0)
+    return clean.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        _checksum(F.array_join("items", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's eight-part code and what it loses, summed over its label too."""
+    coded, codebooks = vector_codes.compress(_table(spark, tables_dir, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    return vector_codes.error_by_label(coded, "label").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
