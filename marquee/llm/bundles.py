@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: There are at least this many bundles, and more so that none has many more bytes than this.
@@ -21,8 +21,17 @@ ROW_DDL = "bundle int, kind int, place int, data binary, more binary"
 TEXTS = 0
 
 
+def bundles_for(size: int) -> int:
+    """The number of bundles for texts of ``size`` bytes in all."""
+    return max(BUNDLES, -(-size // BUNDLE_BYTES))
+
+
 def number_of_bundles(docs: DataFrame, text_col: str = "text") -> int:
-    return max(BUNDLES, -(-(docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // BUNDLE_BYTES))
+    return bundles_for(docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0)
+
+
+def bundle_of(id_col: str, bundles: int) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(bundles)).cast("int")
 
 
 def _packed(batches):
@@ -57,8 +66,7 @@ def _packed(batches):
 
 def packed_texts(docs: DataFrame, bundles: int) -> DataFrame:
     """Rows of :data:`ROW_DDL` with all columns of ``docs``, which has a ``doc_id``."""
-    bundle = F.pmod(F.xxhash64("doc_id"), F.lit(bundles)).cast("int")
-    return docs.withColumn("bundle", bundle).mapInArrow(_packed, ROW_DDL)
+    return docs.withColumn("bundle", bundle_of("doc_id", bundles)).mapInArrow(_packed, ROW_DDL)
 
 
 def unpacked(data: bytes) -> pa.Table:

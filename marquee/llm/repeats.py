@@ -11,7 +11,8 @@ the whole repeat, and the document with the smallest id keeps its words.
 Hashes cross the network packed: one row has all hashes that one group of
 texts sends to one part of the index, as arrays of numbers. Each part is read
 as a stream, index first, so a passage found in very many documents takes one
-entry of memory.
+entry of memory. What is found goes straight to the bundle of the document
+that asked, where it meets the compressed texts.
 """
 
 from __future__ import annotations
@@ -22,14 +23,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructType
 
-from marquee.llm.columns import fresh, stored
+from marquee.llm.bundles import bundle_of, bundles_for, by_bundle, gathered, packed_texts
 from marquee.llm.hashing import WordHashes, batches_of, chunks, hashed_runs, rows_of
 
-#: The index has at least this many parts, and more so that none covers more characters than this.
-PARTS, PART_CHARS = 64, 400_000_000
+#: An index has at least this many parts, and more so that none covers more bytes of text than this.
+#: The first has one block in ``length / 2`` words, the second up to one window a word.
+PARTS, BLOCK_PART_BYTES, WINDOW_PART_BYTES = 64, 400_000_000, 50_000_000
 
 _INDEX, _PROBE = 0, 1
 _PACKED = pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("docs", pa.list_(pa.int64())), ("counts", pa.binary()), ("hashes", pa.binary())])
@@ -73,17 +74,26 @@ def _blocks_and_windows(block: int, parts: int):
     return send
 
 
+def _found_for(replies: list[tuple]) -> dict[int, list[bytes]]:
+    """The hashes found for each document of a bundle."""
+    found: dict[int, list[bytes]] = {}
+    for _, _, hashes, doc_id in replies:
+        found.setdefault(int.from_bytes(doc_id, "big", signed=True), []).append(hashes)
+    return found
+
+
 def _around_hits(block: int, length: int, parts: int):
     """Full-length windows that hold a hit, to be indexed and looked up by their own hashes."""
     def send(batches):
         hashes = WordHashes()
 
-        def rows():
-            for docs, texts in chunks(rows_of(batches, "doc_id", "text", "hits"), 1, words=400_000):
+        def windows(texts, hits):
+            rows = ((doc_id, text, hits[doc_id]) for doc_id, text in zip(texts.column("doc_id").to_pylist(), texts.column("text").to_pylist()) if doc_id in hits)
+            for docs, split in chunks(rows, 1, words=400_000):
                 ids, owners, found = np.array([row[0] for row in docs], np.int64), [], []
-                for i, (short, long) in enumerate(hashed_runs(texts, hashes, block, length)):
-                    hits = np.frombuffer(b"".join(docs[i][2]), np.uint32)
-                    before = np.concatenate([[0], np.cumsum(np.isin(short.astype(np.uint32), hits))])
+                for i, (short, long) in enumerate(hashed_runs(split, hashes, block, length)):
+                    own = np.frombuffer(b"".join(docs[i][2]), np.uint32)
+                    before = np.concatenate([[0], np.cumsum(np.isin(short.astype(np.uint32), own))])
                     near = before[length - block + 1 :][: len(long)] > before[: len(long)]
                     found.append(long[near])
                     owners.append(np.full(len(found[-1]), i))
@@ -96,6 +106,11 @@ def _around_hits(block: int, length: int, parts: int):
                     yield from _packed(_INDEX, ids, owners[first], every[first], parts, np.uint64)
                     yield from _packed(_PROBE, ids, owners, every, parts, np.uint64)
 
+        def rows():
+            for _, texts, replies in by_bundle(batches):
+                if replies:
+                    yield from windows(texts, _found_for(replies))
+
         yield from batches_of(rows(), _PACKED, lambda row: len(row[4]), 4_000_000)
 
     return send
@@ -147,30 +162,35 @@ def _looked_up(dtype: type, earlier: bool):
     return answer
 
 
-def _cut(length: int, text_at: int, schema: pa.Schema):
+def _cut(length: int, text_at: int, names: list[str]):
     """Texts without the words that lie in a repeated window."""
     def cut(batches):
         hashes = WordHashes()
-        for batch in batches:
-            for part in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
-                texts, n_words, n_removed = part.column(text_at).to_pylist(), [], []
-                rows = zip(range(len(texts)), texts, part.column("_windows").to_pylist())
-                for docs, split in chunks(rows, 1, words=400_000):
-                    touched = [k for k, row in enumerate(docs) if row[2]]
-                    n_words += [len(words) for words in split]
-                    n_removed += [0] * len(docs)
-                    for k, (keys,) in zip(touched, hashed_runs([split[k] for k in touched], hashes, length)):
-                        starts = np.isin(keys, np.frombuffer(b"".join(docs[k][2]), np.uint64)).astype(np.int64)
-                        edge = np.zeros(len(split[k]) + 1, np.int64)
-                        edge[: len(starts)] += starts
-                        edge[length : length + len(starts)] -= starts
-                        gone = np.cumsum(edge[:-1]) > 0
-                        at = docs[k][0]
-                        n_removed[at] = int(gone.sum())
-                        if n_removed[at]:
-                            texts[at] = b" ".join([word for word, out in zip(split[k], gone) if not out]).decode("utf-8", "surrogatepass")
-                columns = [pa.array(texts, pa.string()) if i == text_at else part.column(i) for i in range(len(schema) - 2)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], schema=schema)
+
+        def without(rows: pa.StructArray, ids: list[int], windows: dict[int, list[bytes]]) -> pa.RecordBatch:
+            columns = rows.flatten()
+            texts, n_words, n_removed = columns[text_at].to_pylist(), [], []
+            for docs, split in chunks(zip(range(len(texts)), texts, map(windows.get, ids)), 1, words=400_000):
+                touched = [k for k, row in enumerate(docs) if row[2]]
+                n_words += [len(words) for words in split]
+                n_removed += [0] * len(docs)
+                for k, (keys,) in zip(touched, hashed_runs([split[k] for k in touched], hashes, length)):
+                    starts = np.isin(keys, np.frombuffer(b"".join(docs[k][2]), np.uint64)).astype(np.int64)
+                    edge = np.zeros(len(split[k]) + 1, np.int64)
+                    edge[: len(starts)] += starts
+                    edge[length : length + len(starts)] -= starts
+                    gone = np.cumsum(edge[:-1]) > 0
+                    at = docs[k][0]
+                    n_removed[at] = int(gone.sum())
+                    if n_removed[at]:
+                        texts[at] = b" ".join([word for word, out in zip(split[k], gone) if not out]).decode("utf-8", "surrogatepass")
+            columns[text_at] = pa.array(texts, pa.string())
+            return pa.RecordBatch.from_arrays([*columns, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], names=names)
+
+        for _, docs, replies in by_bundle(batches):
+            windows = _found_for(replies)
+            for part in (docs.slice(at, 512).combine_chunks() for at in range(0, docs.num_rows, 512)):
+                yield without(part.column("row").combine_chunks(), part.column("doc_id").to_pylist(), windows)
 
     return cut
 
@@ -187,21 +207,23 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     without rows gives none.
     """
     block = length // 2
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
-    texts = docs.select(key.alias("doc_id"), F.col(text_col).alias("text"))
-    parts = max(PARTS, -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_CHARS))
+    docs = docs.drop(*[c for c in docs.columns if c.lower() in ("n_words", "n_removed")])
+    key = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("doc_id")
+    texts = docs.select(key, F.col(text_col).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bundles = bundles_for(size)
 
-    def exchange(sent: DataFrame, dtype: type, earlier: bool, found: str) -> DataFrame:
+    def found(sent: DataFrame, dtype: type, earlier: bool) -> DataFrame:
+        """What each document shares with others, as rows for its bundle."""
         by_part = sent.repartition("part").sortWithinPartitions("part", "kind")
-        return by_part.mapInArrow(_looked_up(dtype, earlier), "doc_id long, hashes binary").groupBy(F.col("doc_id").alias(f"{found}_of")).agg(F.collect_list("hashes").alias(found))
-
-    hits = stored(exchange(texts.mapInArrow(_blocks_and_windows(block, parts), _PACKED_DDL), np.uint32, False, "hits"))
-    near = texts.join(hits, F.col("doc_id") == F.col("hits_of"), "left").filter("hits is not null").select("doc_id", "text", "hits")
-    windows = stored(exchange(near.mapInArrow(_around_hits(block, length, parts), _PACKED_DDL), np.uint64, True, "_windows"))
-
-    docs = docs.drop(*[c for c in docs.columns if c.lower() in ("n_words", "n_removed")])
-    own = fresh(docs, "_windows_key")
-    columns = docs.columns
-    joined = docs.withColumn(own, key).join(windows, F.col(own) == F.col("_windows_of"), "left").select(*columns, "_windows")
+        hits = by_part.mapInArrow(_looked_up(dtype, earlier), "doc_id long, hashes binary")
+        doc_id = F.to_binary(F.lpad(F.hex("doc_id"), 16, "0"), F.lit("hex"))
+        return hits.select(bundle_of("doc_id", bundles).alias("bundle"), F.lit(1).alias("kind"), F.lit(0).alias("place"), "hashes", doc_id)
+
+    parts = [max(PARTS, -(-size // most)) for most in (BLOCK_PART_BYTES, WINDOW_PART_BYTES)]
+    hits = found(texts.mapInArrow(_blocks_and_windows(block, parts[0]), _PACKED_DDL), np.uint32, False)
+    near = gathered(packed_texts(texts, bundles).union(hits)).mapInArrow(_around_hits(block, length, parts[1]), _PACKED_DDL)
+    windows = found(near, np.uint64, True)
     out = StructType(list(docs.schema.fields)).add("n_words", LongType()).add("n_removed", LongType())
-    return joined.mapInArrow(_cut(length, columns.index(text_col), to_arrow_schema(out)), out)
+    whole = packed_texts(docs.select(key, F.struct(*docs.columns).alias("row")), bundles)
+    return gathered(whole.union(windows)).mapInArrow(_cut(length, docs.columns.index(text_col), out.names), out)
