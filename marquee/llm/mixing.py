@@ -87,14 +87,15 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
                 .select("source", F.col("_key").alias("_cut"), F.floor((F.col("_left") - F.col("_before")) / F.col("_rows")).alias("_cut_words")))
     recipe = stored(recipe.alias("a").join(cuts.alias("b"), same("a", "b"), "left").select("a.*", "_cut", "_cut_words"))
     at = fresh(docs, "_recipe")
-    plan = recipe.select(F.col("source").alias(f"{at}_source"), F.struct("*").alias(at))
+    of = fresh(docs, f"{at}_source")
+    plan = recipe.select(F.col("source").alias(of), F.struct("*").alias(at))
     unsigned = lambda c: c.bitwiseXOR(F.lit(-(2 ** 63)))
     own, cut = key, F.col(at)["_cut"]
     size = word_count(F.col(text_col))
     part = F.when(unsigned(own) < unsigned(cut), size).when(own == cut, F.col(at)["_cut_words"]).otherwise(0)
-    joined = docs.join(small(plan, recipe.count()), F.col(source_col).eqNullSafe(F.col(f"{at}_source")))
+    joined = docs.join(small(plan, recipe.count()), F.col(source_col).eqNullSafe(F.col(of)))
     added = {"size": size, "part": part.cast("long"), "source_size": F.col(at)["source_size"], "target": F.col(at)["target"], "copies": F.col(at)["copies"]}
-    return joined.withColumns(added).drop(at, f"{at}_source")
+    return joined.withColumns(added).drop(at, of)
 
 
 def taken_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:

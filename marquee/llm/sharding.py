@@ -64,15 +64,15 @@ def numbered(df: DataFrame, by: list[str], number_col: str, ranges: int) -> tupl
     depend on the values of ``by`` alone, not on how the table is partitioned;
     rows equal in all of ``by`` may trade places.
     """
-    part = fresh(df, "_range")
+    part, offset = fresh(df, "_range"), fresh(df, "_offset")
     dealt = df.withColumn(part, F.pmod(F.xxhash64(*by), F.lit(ranges)).cast("int"))
     sizes = stored(dealt.groupBy(part).agg(F.count(F.lit(1)).alias("_rows")))
     total = sizes.agg(F.sum("_rows")).first()[0] or 0
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(part, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    offsets = sizes.select(part, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias(offset))
     within = Window.partitionBy(part).orderBy(*[F.col(c).asc_nulls_last() for c in by])
     out = dealt.withColumn(number_col, F.row_number().over(within) - 1).join(small(offsets, ranges), part)
-    return out.withColumn(number_col, F.col(number_col) + F.col("_offset")).drop(part, "_offset"), total
+    return out.withColumn(number_col, F.col(number_col) + F.col(offset)).drop(part, offset), total
 
 
 def shard(df: DataFrame, by: list[str], shards: int, seed: int = 0, ranges: int = 4096) -> DataFrame:

@@ -31,7 +31,7 @@ OPERATORS = {
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_and_empty_tables(docs_of, name):
     """Clashing column names, nulls everywhere and repeated rows give rows; no rows give none."""
-    docs = docs_of([prose(1, 60)], ODD).withColumns({c: F.lit("x") for c in ("size", "part", "key", "kept", "slot", "n_words", "_verdict")})
+    docs = docs_of([prose(1, 60)], ODD).withColumns({c: F.lit("x") for c in ("size", "part", "key", "kept", "slot", "n_words", "_verdict", "_gone", "_windows", "row", "_offset", "_range", "_recipe", "_recipe_source")})
     rows = OPERATORS[name](docs).collect()
     if name in ("quality", "near", "repeats", "shard", "score", "mix"):
         assert len(rows) == 6
@@ -114,6 +114,36 @@ def test_near_duplicates_equal_all_pairs(docs_of):
     assert got == {i: root(i) for i in range(len(texts))}
 
 
+def test_pages_of_a_template_are_compared_in_blocks(docs_of, monkeypatch):
+    """Pages that share most of their words stay apart, are hardly sent, and lose no link to a true copy."""
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 4_000)
+    template = prose(1, 300, 5000)
+    texts = [f"{template} {prose(i + 10, 70 - i % 3 * 12, 9000)}" for i in range(60)]
+    texts += [f"{text} once more" for text in texts[:5]]
+    sets = [shingles(t) for t in texts]
+    linked = {(a, b) for a in range(65) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    docs = docs_of(texts)
+    pairs = [(a, b, len(sets[a]), len(sets[b])) for a in range(65) for b in range(a)]
+    got = minhash.confirmed_in_blocks(docs, docs.sparkSession.createDataFrame(pairs, "doc_id long, pivot long, doc_size long, pivot_size long"), 5, 75)
+    assert {tuple(r) for r in got.collect()} == linked and 5 <= len(linked) < len(texts) ** 2 / 2
+
+
+def test_maps_bound_the_similarity_from_above(spark):
+    """Maps grow with their sets, so that sets far below the threshold are turned away, and none above it is."""
+    rnd, rows, sizes = np.random.default_rng(8), [], {}
+    base = rnd.integers(0, 2**63, 3000, np.uint64)
+    for i, shared in enumerate([3000, 2900, 2600, 2000, 1500, 700, 60, 3]):
+        own = np.concatenate([base[:shared], rnd.integers(0, 2**63, 300, np.uint64)])
+        sizes[i] = set(own.tolist())
+        rows.append((i, len(own), minhash.bitmap(own).tolist()))
+    maps = spark.createDataFrame(rows, "doc_id long, n_shingles long, map array<long>")
+    members = maps.select(F.lit(1).alias("key"), "doc_id", "n_shingles")
+    none = spark.createDataFrame([], "id long, component long")
+    got = {tuple(r)[:2] for r in minhash.open_pairs(members, maps, none, 75).collect()}
+    similarity = {(a, b): len(sizes[a] & sizes[b]) / len(sizes[a] | sizes[b]) for a in sizes for b in range(a)}
+    assert {p for p, x in similarity.items() if x >= 0.75} <= got <= {p for p, x in similarity.items() if x >= 0.68}
+
+
 def test_repeated_passages_equal_brute_force(docs_of):
     shared = prose(77, 70, 5000)
     texts = [prose(i, 30 * (i % 4), 5000) + f" {shared if i % 3 == 0 else ' '.join(shared.split()[:49])} " + prose(i + 50, 25, 5000) for i in range(12)]
