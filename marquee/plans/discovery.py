@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import duplicates, revenue_estimates, similar
+from marquee.operators import duplicates, people, revenue_estimates, similar, typos
 from marquee.plans.catalog_queries import clean_catalog
 from marquee.sources.tables import movie_records
 
@@ -22,3 +22,13 @@ def duplicate_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def estimate_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every movie's revenue as its other attributes suggest it, to compare movies whose revenue is unknown."""
     return revenue_estimates.estimate_revenue(clean_catalog(spark, tables_dir))
+
+
+def frequent_collaborations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pairs, trios and quartets of people who made at least three movies together."""
+    return people.frequent_groups(people.movie_people(clean_catalog(spark, tables_dir)), least_movies=3, largest=4)
+
+
+def find_titles_with_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog titles that are one or two typing mistakes apart."""
+    return typos.similar_titles(clean_catalog(spark, tables_dir).select(duplicates.comparable_title().alias("title")))
