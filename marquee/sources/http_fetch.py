@@ -36,6 +36,9 @@ from marquee.schemas import RESPONSES_DDL
 # Upper bound on attempts per key, used to derive a unique response id.
 ATTEMPT_SLOTS = 16
 
+# A service that asks for more patience than this, in seconds, is asked again anyway.
+LONGEST_WAIT_S = 3600.0
+
 
 @dataclass(frozen=True)
 class Reply:
@@ -110,10 +113,10 @@ def _parses(body: str | None) -> bool:
 
 
 def backoff_seconds(attempt: int, reply: Reply) -> float:
-    """Wait after a failed ``attempt`` (1-based) under the retry policy."""
+    """Wait after a failed ``attempt`` (1-based) under the retry policy; no wait is longer than LONGEST_WAIT_S."""
     header = reply.retry_after or ""
     if reply.status == 429 and header.isascii() and header.isdigit():
-        return float(header)
+        return min(float(header), LONGEST_WAIT_S)
     return float(2 ** (attempt - 1))
 
 

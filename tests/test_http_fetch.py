@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from marquee.operators.fetch_replay import replay_outcomes
-from marquee.sources.http_fetch import Reply, UrlTransport, fetch_attempts, land_responses
+from marquee.sources.http_fetch import LONGEST_WAIT_S, Reply, UrlTransport, backoff_seconds, fetch_attempts, land_responses
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -86,3 +86,7 @@ def test_url_transport_pickles_without_opener():
     t = UrlTransport("https://service.invalid/3/movie", "made-up-key")
     t._opener = object()
     assert pickle.loads(pickle.dumps(t))._opener is None
+
+
+def test_no_header_makes_the_fetcher_wait_for_ever():
+    assert backoff_seconds(1, Reply(429, "", "1" + "0" * 400)) == LONGEST_WAIT_S and backoff_seconds(1, Reply(429, "", "7")) == 7.0

@@ -10,10 +10,11 @@ from marquee.operators.upsert import merge_batch, read_catalog
 from marquee.plans import jobs
 from marquee.plans.sql import reference_sql
 from marquee.schemas import RAW_COLUMNS
+from marquee.sources.compaction import batch_root
 from marquee.sources.parquet_io import ParquetWriteError, write_parquet_safe
-from marquee.sources.tables import fetch_requests, movie_records
+from marquee.sources.tables import fetch_requests, movie_records, movie_responses
 from marquee.streaming.health_stream import read_health, start_health_stream
-from marquee.streaming.ingest_stream import read_typed, start_ingest_stream
+from marquee.streaming.ingest_stream import process_batch, read_typed, start_ingest_stream
 from marquee.streaming.upsert_stream import start_upsert_stream
 from tests import reference_ingest as ref
 from tests.compare import assert_same_rows, duck_connect, duck_rows, norm, spark_rows
@@ -180,6 +181,22 @@ def test_ingest_stream_keeps_up_with_sources_of_uneven_speed(spark, scratch_dir)
     assert_same_rows(spark_rows(read_typed(spark, store)), (["request_id", *RAW_COLUMNS], rows), rel=1e-6)
 
 
+def test_responses_before_their_request_are_derived_once(spark, scratch_dir):
+    """The first batch brings responses to requests that nobody has issued yet; later batches bring one each."""
+    requests, store = fetch_requests(spark, D), os.path.join(scratch_dir, "ingest")
+    responses = movie_responses(spark, D).withColumn("endpoint", F.lit("movie"))
+    ids = [r.request_id for r in responses.select("request_id").distinct().orderBy("request_id").limit(12).collect()]
+    batches = [ids[:9], ids[9:10], ids[10:11], ids[11:12]]
+    derived = []
+    for number, batch in enumerate(batches):
+        known = requests if number else requests.limit(0)
+        process_batch(spark, known, store, responses.filter(F.col("request_id").isin(batch)), number)
+        derived.append(spark.read.parquet(os.path.join(batch_root(spark, store, "typed"), f"batch={number:012d}")).count())
+    assert derived == [0, 10, 1, 1]
+    process_batch(spark, requests, store, responses.filter(F.col("request_id").isin(batches[1])), 1)
+    assert spark.read.parquet(os.path.join(batch_root(spark, store, "typed"), "batch=000000000001")).count() == 10
+
+
 def test_ingest_stream_equals_batch_ingest(spark, scratch_dir):
     movie_src = os.path.join(scratch_dir, "movie")
     credit_src = os.path.join(scratch_dir, "credit")
