@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import duplicates, people, revenue_estimates, similar, typos
+from marquee.operators import duplicates, influence, people, revenue_estimates, similar, typos
 from marquee.plans.catalog_queries import clean_catalog
 from marquee.sources.tables import movie_records
 
@@ -32,3 +32,8 @@ def frequent_collaborations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_titles_with_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog titles that are one or two typing mistakes apart."""
     return typos.similar_titles(clean_catalog(spark, tables_dir).select(duplicates.comparable_title().alias("title")))
+
+
+def influential_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central everybody is in the network of shared movies."""
+    return influence.influence(people.movie_people(clean_catalog(spark, tables_dir)))
