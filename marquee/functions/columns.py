@@ -66,8 +66,8 @@ def null_if_placeholder(c: str | Column, placeholders: Iterable[str]) -> Column:
     return F.when(~col.isin(list(placeholders)), col)
 
 
-def _money_units(c: str | Column, scale: float) -> Column:
-    # Money in millions is an exact multiple of 1e-6; recover the integer units.
+def money_units(c: str | Column, scale: float = 1_000_000.0) -> Column:
+    """Money in millions, an exact multiple of 1e-6, as a whole number of units."""
     return F.round(col_of(c) * F.lit(scale)).cast("decimal(38,0)")
 
 
@@ -77,7 +77,7 @@ def money_total(c: str | Column, scale: float = 1_000_000.0) -> Column:
     Summing integer units as DECIMAL(38,0) is exact, so neither partitioning
     nor task order can change the result, and large tables cannot overflow.
     """
-    return (F.sum(_money_units(c, scale)).cast("double") / F.lit(scale)).cast("double")
+    return (F.sum(money_units(c, scale)).cast("double") / F.lit(scale)).cast("double")
 
 
 def money_mean(c: str | Column, scale: float = 1_000_000.0) -> Column:

@@ -27,3 +27,20 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], time_col: str, columns: S
     edges = spans.groupBy(*keys, "_period").agg(edge).withColumn("_beyond", F.lag("_edge").over(across)).drop("_edge")
     joined = spans.withColumn(into, inside).join(edges, [*keys, "_period"])
     return joined.select(*df.columns, F.coalesce(into, "_beyond").alias(into))
+
+
+def latest_before(asked: DataFrame, held: DataFrame, keys: Sequence[str], asked_time: str, held_time: str, into: str, period: str = "hour") -> DataFrame:
+    """``asked`` with ``into``: the latest ``held_time`` of the same ``keys`` before ``asked_time``, or NULL.
+
+    A row of ``held`` at that very instant doesn't count. Keys and times must
+    not be NULL. As in :func:`with_neighbour`, no task sorts more than one
+    ``period`` of a group or one row for each of its periods.
+    """
+    times = held.select(*keys, F.col(held_time).alias("_at"), F.col(held_time).alias("_held")).distinct()
+    points = asked.withColumn("_at", F.col(asked_time)).unionByName(times, allowMissingColumns=True).withColumn("_period", F.date_trunc(period, "_at"))
+    # At equal times, those who ask come first.
+    inside = Window.partitionBy(*keys, "_period").orderBy("_at", F.col("_held").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    across = Window.partitionBy(*keys).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    edges = points.groupBy(*keys, "_period").agg(F.max("_held").alias("_edge")).select(*keys, "_period", F.max("_edge").over(across).alias("_beyond"))
+    found = points.withColumn("_inside", F.max("_held").over(inside)).filter("_held is null").join(edges, [*keys, "_period"])
+    return found.select(*asked.columns, F.coalesce("_inside", "_beyond").alias(into))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import duplicates, influence, people, revenue_estimates, similar, typos
+from marquee.operators import competition, duplicates, influence, people, revenue_estimates, separation, similar, typos
 from marquee.plans.catalog_queries import clean_catalog
 from marquee.sources.tables import movie_records
 
@@ -37,3 +37,13 @@ def find_titles_with_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
 def influential_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How central everybody is in the network of shared movies."""
     return influence.influence(people.movie_people(clean_catalog(spark, tables_dir)))
+
+
+def degrees_of_separation(spark: SparkSession, tables_dir: str, person: str = "Rex Calloway") -> DataFrame:
+    """How many shared movies lie between everybody and one actor, and through whom."""
+    return separation.degrees_of_separation(people.movie_people(clean_catalog(spark, tables_dir)), person)
+
+
+def release_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each movie was up against when it opened, to relate its revenue to it."""
+    return competition.release_competition(clean_catalog(spark, tables_dir), days=7)

@@ -23,6 +23,7 @@ from marquee.sources import tables
 from marquee.sources.parquet_io import read_parquet, write_parquet_safe
 from marquee.streaming.health_stream import drain_health_stream
 from marquee.streaming.ingest_stream import compact_records, drain_ingest_stream, process_batch, read_typed
+from marquee.streaming.summary_stream import drain_summary_stream
 from marquee.streaming.upsert_stream import drain_upsert_stream
 
 
@@ -99,6 +100,11 @@ def stream_upsert_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drain_upsert_stream(spark, tables_dir, new_run_dir(spark, "catalog-stream"))
 
 
+def update_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the group summaries current while records are loaded; returns their final state."""
+    return drain_summary_stream(spark, tables_dir, new_run_dir(spark, "summary-stream"))
+
+
 def stream_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drain_health_stream(spark, tables_dir, new_run_dir(spark, "fetch-health"))
 
