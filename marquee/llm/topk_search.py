@@ -1,9 +1,9 @@
 """Exact search for the vectors with the highest inner product, pruned block by block.
 
 Vectors are whole numbers per dimension, and a dimension is to a vector what a
-term is to a document. A block is a range of neighbouring ids with its forward
-index, a matrix, and the least and greatest value of every dimension. Those
-give a bound on any score in the block. Each query visits blocks from the
+term is to a document. A block is a full range of neighbouring ids with its
+forward index, a matrix, and the least and greatest value of every dimension.
+Those give a bound on any score in the block. Each query visits blocks from the
 highest bound down and stops when a bound is below its k-th best score.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.hashing import batches_of
 
-#: Ids per block; blocks per group, which one task searches; queries per group of queries.
+#: Vectors per block; blocks per group, which one task searches; queries per group of queries.
 BLOCK, GROUP_BLOCKS, QUERIES = 256, 256, 4096
 
 #: Small tables are still spread over so many groups.
@@ -60,15 +60,15 @@ def _searched(k: int):
         def answers(queries, rows):
             if not queries or not rows:
                 return
-            width = max(len(vector) for _, _, vector in queries + rows)
-            numbers = np.array([block for block, _, _ in rows])
-            ends = np.flatnonzero(np.diff(numbers)) + 1
-            ids, vectors = np.array([i for _, i, _ in rows], np.int64), _matrix([v for _, _, v in rows], width)
+            width = max(len(vector) for _, vector in queries + rows)
+            # Cut by place and not by id, so that scattered ids fill their blocks too.
+            ends = range(BLOCK, len(rows), BLOCK)
+            ids, vectors = np.array([i for i, _ in rows], np.int64), _matrix([v for _, v in rows], width)
             blocks = list(zip(np.split(ids, ends), np.split(vectors, ends)))
             most, least = np.array([v.max(axis=0) for _, v in blocks]), np.array([v.min(axis=0) for _, v in blocks])
-            asked = _matrix([v for _, _, v in queries], width)
+            asked = _matrix([v for _, v in queries], width)
             bounds = np.maximum(asked, 0) @ most.T + np.minimum(asked, 0) @ least.T
-            for (_, query_id, _), query, bound in zip(queries, asked, bounds):
+            for (query_id, _), query, bound in zip(queries, asked, bounds):
                 for score, vec_id in best(query, query_id, k, blocks, bound):
                     yield query_id, vec_id, score
 
@@ -77,11 +77,11 @@ def _searched(k: int):
             for batch in batches:
                 vectors = batch.column("vector")
                 ends, values = vectors.offsets.to_numpy(), vectors.values.to_numpy()
-                for i, (group, asking, block, vec_id) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("group", "asking", "block", "vec_id")))):
+                for i, (group, asking, asks, vec_id) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("group", "asking", "asks", "vec_id")))):
                     if (group, asking) != cell:
                         yield from answers(queries, held)
                         cell, queries, held = (group, asking), [], []
-                    (queries if block < 0 else held).append((block, vec_id, values[ends[i] : ends[i + 1]]))
+                    (queries if asks else held).append((vec_id, values[ends[i] : ends[i + 1]]))
             yield from answers(queries, held)
 
         yield from batches_of(rows(), _HITS)
@@ -104,11 +104,12 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 10, scale: int = 1024, i
     asking = usable.filter("asks").groupBy("vec_id").agg(F.min("vector").alias("vector"))
     n, asked = vectors.count(), asking.count()
     groups, chunks = max(GROUPS, -(-n // (BLOCK * GROUP_BLOCKS))), max(1, -(-asked // QUERIES))
-    block = F.floor(F.col("vec_id") / BLOCK)
+    # Neighbouring ids stay together; ids with regular gaps are spread over all groups nevertheless.
+    group = F.pmod(F.xxhash64(F.floor(F.col("vec_id") / BLOCK)), F.lit(groups)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    rows = usable.select(F.pmod(block, F.lit(groups)).cast("int").alias("group"), every(chunks).alias("asking"), F.pmod(block, F.lit(2**62)).alias("block"), "vec_id", "vector")
-    sent = asking.select(every(groups).alias("group"), F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).cast("int").alias("asking"), F.expr("-1L").alias("block"), "vec_id", "vector")
-    cells = sent.unionByName(rows).repartition("group", "asking").sortWithinPartitions("group", "asking", "block")
+    rows = usable.select(group.alias("group"), every(chunks).alias("asking"), F.lit(False).alias("asks"), "vec_id", "vector")
+    sent = asking.select(every(groups).alias("group"), F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).cast("int").alias("asking"), F.lit(True).alias("asks"), "vec_id", "vector")
+    cells = sent.unionByName(rows).repartition("group", "asking").sortWithinPartitions("group", "asking", "vec_id")
     hits = cells.mapInArrow(_searched(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     return hits.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
