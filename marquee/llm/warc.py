@@ -3,7 +3,7 @@
 Tasks write compressed archives, one member per record, into a shared folder.
 A payload that several pages have is stored once; the others are revisits that
 refer to it. Each archive yields a run of captures sorted by URL key and time.
-The runs are cut at common keys, and the pieces of each range are merged by a
+Spark deals the runs to ranges of keys, and the pieces of each range are merged by a
 loser tree, so that the ranges one after another list every capture of every
 URL in order. No range grows with the number of archives.
 """
@@ -28,8 +28,8 @@ from marquee.session import new_run_dir
 #: An archive ends once it has so many bytes of payload.
 ARCHIVE_BYTES = 64_000_000
 
-#: Captures per range of the merged index, and how many keys are looked at to place its borders.
-RANGE_CAPTURES, BORDER_KEYS = 100_000, 10_000
+#: Captures per range of the merged index.
+RANGE_CAPTURES = 100_000
 
 #: Small archives are still merged in so many ranges.
 RANGES = 24
@@ -222,16 +222,11 @@ def capture_histories(archives: DataFrame, folder: str) -> DataFrame:
     """
     # Each partition of the list is read by a task. An exchange of so few bytes would end in one.
     runs = stored(archives.mapInArrow(_run(folder), _CAPTURE))
-    n = runs.count()
-    ranges = max(RANGES, -(-n // RANGE_CAPTURES))
-    keys = ["url_key", "captured_at", F.coalesce("page_id", F.lit(2**63 - 1)).alias("page")]
-    # A bounded sample places the borders; every capture is merged.
-    sample = sorted(tuple(row) for row in runs.filter(F.pmod(F.xxhash64("archive", "offset"), F.lit(max(1, n // BORDER_KEYS))) == 0).select(*keys).collect())
-    borders = [sample[i * len(sample) // ranges] for i in range(1, ranges)] if sample else []
-    cut = F.array(*[F.struct(F.lit(a).alias("url_key"), F.lit(b).alias("captured_at"), F.lit(c).cast("long").alias("page")) for a, b, c in borders]) if borders else F.array()
-    number = F.size(F.filter(cut, lambda border: border <= F.struct(*keys))) if borders else F.lit(0)
-    pieces = runs.withColumn("range", number.cast("int")).repartition("range").sortWithinPartitions("range", "archive", *keys)
-    return pieces.mapInArrow(_merged, f"range int, place long, {_CAPTURE}")
+    ranges = max(RANGES, -(-runs.count() // RANGE_CAPTURES))
+    keys = ["url_key", "captured_at", F.coalesce("page_id", F.lit(2**63 - 1))]
+    pieces = runs.repartitionByRange(ranges, *keys).withColumn("range", F.spark_partition_id()).sortWithinPartitions("archive", *keys)
+    # Spark places the borders anew whenever it runs this, so the merged index is stored.
+    return stored(pieces.mapInArrow(_merged, f"range int, place long, {_CAPTURE}"))
 
 
 def archive_pages(pages: DataFrame, **options) -> DataFrame:
