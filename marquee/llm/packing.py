@@ -153,7 +153,9 @@ def pack(docs: DataFrame, capacity: int = 2048, id_col: str = "doc_id", text_col
     sized = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"), same.alias("same"), word_count(F.col(text_col)).alias("size")).filter("size > 0")
     pieces = sized.select("*", F.explode(F.sequence(F.lit(0), F.floor((size - 1) / capacity).cast("int"))).alias("piece"))
     pieces = pieces.withColumn("first_word", F.col("piece").cast("long") * capacity).withColumn("n_words", F.least(size - F.col("first_word"), F.lit(capacity)).cast("int"))
-    groups = max(GROUPS, -(-docs.count() // GROUP_PIECES))
+    # There are no more pieces than this: one a document, and one for every ``capacity`` words of two bytes or more.
+    rows, size_of_all = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text_col).cast("long")), F.lit(0))).first()
+    groups = max(GROUPS, -(-(rows + size_of_all // (2 * capacity)) // GROUP_PIECES))
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "same", "piece"), F.lit(groups)))
     order = ["group", F.col("n_words").desc(), "source", "same", "doc_id", "piece"]
     columns = ["group", "doc_id", "piece", "first_word", "n_words", "source", "same"]

@@ -180,6 +180,13 @@ def test_documents_of_a_cluster_are_kept_apart(docs_of):
     assert all(clusters.count(c) <= 1 for clusters in bins.values() for c in (0, 1)) and max(map(len, bins.values())) > 1
 
 
+def test_groups_are_sized_by_pieces(docs_of, monkeypatch):
+    """Ten texts of 4,000 words give 4,000 pieces."""
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    groups = Counter(r.bin_id >> 32 for r in packing.pack(docs_of([prose(i, 4000) for i in range(10)]), capacity=10).collect())
+    assert sum(groups.values()) == 4000 and max(groups.values()) <= 150
+
+
 def test_best_fit_takes_the_tightest_bin():
     bins = packing.Bins(10)
     assert [bins.put(size, ())[0] for size in (7, 6, 3, 4)] == [0, 1, 0, 1]
@@ -232,13 +239,15 @@ def test_sums_of_very_frequent_words_do_not_wrap():
         assert interpolation._estimates(tokens, sums, 10**10, left_out)[0][0] == expected
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("n, gap", [(700, 1), (9_000, 6_144)])
+def test_top_k_equals_brute_force(spark, n, gap):
+    """Ids one after another, and ids so far apart that none share a range."""
     rnd = np.random.default_rng(3)
-    vectors = {i: rnd.integers(-3, 4, 5) / 4 for i in range(700)}
-    rows = [(i, [float(x) for x in v]) for i, v in vectors.items()] + [(900, None), (901, [None] * 5), (902, [float("nan")] * 5)]
-    got = topk_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 100 == 0, k=4, scale=8).collect()
+    vectors = {i * gap: rnd.integers(-3, 4, 5) / 4 for i in range(n)}
+    rows = [(i, [float(x) for x in v]) for i, v in vectors.items()] + [(-1, None), (-2, [None] * 5), (-3, [float("nan")] * 5)]
+    got = topk_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % (100 * gap) == 0, k=4, scale=8).collect()
     whole, expected = {i: np.floor(v * 8).astype(int) for i, v in vectors.items()}, set()
-    for q in range(0, 700, 100):
+    for q in range(0, n * gap, 100 * gap):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:4]
         expected |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(best)}
     assert {tuple(r) for r in got} == expected
@@ -262,7 +271,9 @@ def test_toxic_share_holds_for_all_texts(spark, docs_of, monkeypatch):
     assert len(rows) == 960 and 160 <= sum(r.predicted for r in rows) <= 162
 
 
-def test_archives_round_trip_in_order(spark):
+@pytest.mark.parametrize("range_captures", [100_000, 1])
+def test_archives_round_trip_in_order(spark, monkeypatch, range_captures):
+    monkeypatch.setattr(warc, "RANGE_CAPTURES", range_captures)
     pages = [(i, f"http://www.site{i % 3}.org/p{i % 7}?q=é {i}", f"<p>page {i % 20}\r\n\r\nWARC/1.1\r\n</p>") for i in range(50)] + [(None, None, None), (60, "", "")]
     rows = warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4)).collect()
     got = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in rows}
