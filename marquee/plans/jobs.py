@@ -23,6 +23,7 @@ from marquee.sources import tables
 from marquee.sources.parquet_io import read_parquet, write_parquet_safe
 from marquee.streaming.health_stream import drain_health_stream
 from marquee.streaming.ingest_stream import compact_records, drain_ingest_stream, process_batch, read_typed
+from marquee.streaming.response_time_stream import drain_response_time_stream
 from marquee.streaming.summary_stream import drain_summary_stream
 from marquee.streaming.upsert_stream import drain_upsert_stream
 
@@ -109,6 +110,11 @@ def stream_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drain_health_stream(spark, tables_dir, new_run_dir(spark, "fetch-health"))
 
 
+def stream_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long the movie service took to answer, per hour, to notice slow calls that HTTP statuses don't show."""
+    return drain_response_time_stream(spark, tables_dir, new_run_dir(spark, "response-times"))
+
+
 def stream_ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drain_ingest_stream(spark, tables_dir, lambda: tables.fetch_requests(spark, tables_dir), new_run_dir(spark, "ingest-stream"))
 
