@@ -40,13 +40,20 @@ def within_two_mistakes(texts: DataFrame, column: str) -> DataFrame:
     A mistake is one character inserted, deleted or replaced. ``a`` comes first
     in code point order. NULL texts match nothing. Pairs only meet where they
     share a key, and few keys are shared by texts that differ more.
+
+    A text has hundreds of keys, which Spark's size estimates don't count. Both
+    sides of the join are therefore always shuffled, never sent whole to every
+    machine.
     """
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.col("a")
     keys = F.concat(F.when(F.length(text) <= LONG, _deletion_keys(text)).otherwise(F.array().cast("array<string>")),
                     F.when(F.length(text) > LONG - 2, _third_keys(text)).otherwise(F.array().cast("array<string>")))
     hashed = F.array_distinct(F.transform(keys, lambda key: F.xxhash64(key)))
-    keyed = texts.select(F.col(column).alias("a")).filter("a is not null").distinct().select("a", F.explode(hashed).alias("key"))
-    pairs = keyed.join(keyed.withColumnRenamed("a", "b"), "key").filter("a < b").select("a", "b", F.levenshtein("a", "b", 2).alias("mistakes"))
+    different = texts.select(F.col(column).alias("a")).filter("a is not null").distinct().repartition(parts, F.xxhash64("a"))
+    keyed = different.select("a", F.explode(hashed).alias("key"))
+    pairs = keyed.alias("one").hint("merge").join(keyed.alias("other"), F.col("one.key") == F.col("other.key")).filter("one.a < other.a")
+    pairs = pairs.select("one.a", F.col("other.a").alias("b"), F.levenshtein("one.a", "other.a", 2).alias("mistakes"))
     return pairs.filter("mistakes > 0").distinct()
 
 

@@ -114,3 +114,11 @@ def test_search_order_equals_plain_scores(spark):
         expected |= {(search, place, movie, title, -score) for place, (score, movie, title) in enumerate(sorted(scores)[:10], 1)}
     assert {tuple(r) for r in text_search.search_overviews(spark, tables, searches).collect()} == expected
     assert any(search == searches[3] for search, *_ in expected)
+
+
+def test_keys_of_texts_are_never_sent_whole_to_every_machine(spark):
+    """A text has hundreds of keys, so even a small table may have too many to broadcast."""
+    texts = spark.createDataFrame([("storm",), ("stork",), ("a harbor",)], "title string")
+    pairs = within_two_mistakes(texts, "title")
+    assert [tuple(row) for row in pairs.collect()] == [("stork", "storm", 1)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
