@@ -197,6 +197,18 @@ def test_responses_before_their_request_are_derived_once(spark, scratch_dir):
     assert spark.read.parquet(os.path.join(batch_root(spark, store, "typed"), "batch=000000000001")).count() == 10
 
 
+def test_only_requests_with_earlier_responses_are_looked_up_in_the_log(spark, scratch_dir):
+    """First attempts land in one batch, all further ones in the next."""
+    requests, store, whole = fetch_requests(spark, D), os.path.join(scratch_dir, "two"), os.path.join(scratch_dir, "one")
+    responses = movie_responses(spark, D).withColumn("endpoint", F.lit("movie"))
+    for number, part in enumerate(("attempt = 1", "attempt > 1")):
+        process_batch(spark, requests, store, responses.filter(part), number)
+    process_batch(spark, requests, whole, responses, 0)
+    looked_up = {r.request_id for r in spark.read.parquet(os.path.join(store, "derived-again")).collect()}
+    assert looked_up == {r.request_id for r in responses.filter("attempt > 1").collect()} & {r.request_id for r in responses.filter("attempt = 1").collect()}
+    assert_same_rows(spark_rows(read_typed(spark, store)), spark_rows(read_typed(spark, whole)))
+
+
 def test_ingest_stream_equals_batch_ingest(spark, scratch_dir):
     movie_src = os.path.join(scratch_dir, "movie")
     credit_src = os.path.join(scratch_dir, "credit")
