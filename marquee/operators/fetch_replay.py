@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON texts that carry no record: null, false, zero, "", {} and [].
-_EMPTY_JSON = r'^\s*(null|false|-?0+(\.0+)?([eE][+-]?[0-9]+)?|""|\{\s*\}|\[\s*\])\s*$'
+EMPTY_JSON = r'^\s*(null|false|-?0+(\.0+)?([eE][+-]?[0-9]+)?|""|\{\s*\}|\[\s*\])\s*$'
 
 
 def landed_attempts(responses: DataFrame, max_attempts: int = 5) -> DataFrame:
@@ -64,7 +64,7 @@ def replay_outcomes(requests: DataFrame, responses: DataFrame, max_attempts: int
         "_v", F.when(status == 200, parse_body(F.col("body"))))
     ok200 = F.col("_v").isNotNull()
     terminal = ok200 | (status.between(400, 499) & (status != 429))
-    has_record = ok200 & ~F.coalesce(F.col("body").rlike(_EMPTY_JSON), F.lit(False))
+    has_record = ok200 & ~F.coalesce(F.col("body").rlike(EMPTY_JSON), F.lit(False))
     a = F.col("attempt")
     flagged = att.select(
         "request_id", "attempt", "http_status", "fetched_at",

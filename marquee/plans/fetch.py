@@ -15,10 +15,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.fetch_replay import lacks_credits, replay_outcomes, retry_wait
+from marquee.operators.fetch_replay import EMPTY_JSON, lacks_credits, parse_body, replay_outcomes, retry_wait
 from marquee.plans.ingest import run_ingest
 from marquee.schemas import RESPONSES_DDL
 from marquee.sources.http_fetch import credits_transport, land_responses, movie_transport
@@ -40,6 +40,14 @@ def _landed(spark: SparkSession, calls: DataFrame, path: str) -> DataFrame:
     return read_parquet(spark, path, RESPONSES_DDL)
 
 
+def _outlined(responses: DataFrame) -> DataFrame:
+    """``responses`` with bodies cut to what tells how a call ended and whether its movie has credits."""
+    body, parsed = F.col("body"), F.col("_parsed")
+    outline = (F.when(parsed.isNull(), F.lit(None)).when(body.rlike(EMPTY_JSON), F.lit("{}"))
+               .when(lacks_credits(parsed), F.lit('{"credits": null}')).otherwise(F.lit('{"credits": {"cast": []}}')))
+    return responses.withColumn("_parsed", parse_body(body)).withColumn("body", outline).drop("_parsed")
+
+
 def run_fetch(spark: SparkSession, requests: DataFrame, fetch_movies: Fetcher, fetch_credits: Fetcher,
               out_dir: str) -> dict[str, str]:
     """Fetch ``requests`` and ingest the answers; returns the path of each table stored under ``out_dir``.
@@ -49,17 +57,24 @@ def run_fetch(spark: SparkSession, requests: DataFrame, fetch_movies: Fetcher, f
     """
     paths = {name: os.path.join(out_dir, name) for name in ("movie_responses", "credit_responses")}
     movies = _landed(spark, fetch_movies(requests), paths["movie_responses"])
-    lacking = replay_outcomes(requests, movies).filter(lacks_credits(F.col("payload_v")) & F.col("payload").isNotNull())
+    lacking = replay_outcomes(requests, _outlined(movies)).filter(lacks_credits(F.col("payload_v")) & F.col("payload").isNotNull())
     credit = _landed(spark, fetch_credits(lacking.select(requests.columns)), paths["credit_responses"])
     return paths | run_ingest(spark, requests, movies, credit, out_dir)
 
 
 def call_log(movie_responses: DataFrame, credit_responses: DataFrame) -> DataFrame:
-    """One row per landed call of both endpoints, with the seconds waited after it (none after the last)."""
+    """One row per landed call of both endpoints, with the seconds waited after it (none after the last).
+
+    A call that brought a whole JSON value is the last. Only the others, whose
+    bodies are short, are compared with their request's further calls.
+    """
     calls = movie_responses.withColumn("endpoint", F.lit("movie")).unionByName(
         credit_responses.withColumn("endpoint", F.lit("credits")))
-    last = F.max("attempt").over(Window.partitionBy("request_id", "endpoint"))
-    wait = F.when(F.col("attempt") == last, F.lit(0)).otherwise(
+    answered = F.coalesce((F.col("http_status") == 200) & parse_body(F.col("body")).isNotNull(), F.lit(False))
+    last = calls.groupBy("request_id", "endpoint").agg(F.max("attempt").alias("last"))
+    wait = F.when(F.col("attempt") == F.col("last"), F.lit(0)).otherwise(
         retry_wait(F.col("attempt"), F.col("http_status"), F.col("retry_after")))
-    return calls.select("request_id", "movie_id", "endpoint", "attempt", "http_status", "body",
-                        wait.cast("bigint").alias("wait_seconds"))
+    columns = ["request_id", "movie_id", "endpoint", "attempt", "http_status", "body"]
+    others = calls.filter(~answered).join(last, ["request_id", "endpoint"])
+    return calls.filter(answered).select(*columns, F.lit(0).cast("bigint").alias("wait_seconds")).unionByName(
+        others.select(*columns, wait.cast("bigint").alias("wait_seconds")))

@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from marquee.plans.fetch import call_log, run_fetch
+from marquee.operators.fetch_replay import lacks_credits, replay_outcomes
+from marquee.plans.fetch import _outlined, call_log, run_fetch
+from marquee.schemas import RESPONSES_DDL
 from marquee.sources.http_fetch import Reply, land_responses
 from marquee.sources.parquet_io import read_parquet
 
@@ -58,3 +60,16 @@ def test_each_call_is_made_once_and_credits_only_where_missing(spark, scratch_di
         assert all(os.path.getsize(os.path.join(folder, name)) == len("called\n") for name in os.listdir(folder))
     audit = tables["ingest_audit"].select("keys_requested", "fetch_failed", F.col("records_loaded") + F.col("records_rejected")).first()
     assert tuple(audit) == (4, 2, 2)
+
+
+def test_outlines_of_bodies_tell_the_same_as_whole_bodies(spark):
+    """Made-up bodies, whole and broken; what is shuffled to find missing credits stays short."""
+    long = "x" * 1000
+    bodies = [json.dumps({"credits": CREDITS, "title": long}), json.dumps({"title": long}), json.dumps({"credits": None}), json.dumps({"credits": []}),
+              json.dumps([long]), json.dumps(long), "{}", " [ ] ", "null", "", None, '{"title": 1} x', '{"title": ']
+    requests = spark.createDataFrame([(k, 1, k, T0) for k in range(len(bodies))], "request_id bigint, run_id bigint, movie_id bigint, requested_at timestamp")
+    landed = spark.createDataFrame([(k, k, k, 1, 200, None, T0, T0, body) for k, body in enumerate(bodies)], RESPONSES_DDL)
+    told = lambda responses: {tuple(row) for row in replay_outcomes(requests, responses).select(
+        "request_id", "attempts", "http_status", F.col("payload").isNotNull(), lacks_credits(F.col("payload_v"))).collect()}
+    assert told(_outlined(landed)) == told(landed)
+    assert max(len(row.body or "") for row in _outlined(landed).collect()) < 30
