@@ -24,7 +24,7 @@ from marquee.config import CATALOG_COLUMNS, DEFAULT, PipelineConfig
 from marquee.operators.clean import dedupe_latest
 from marquee.plans.etl import derive_columns, row_rule_flags
 from marquee.schemas import CLEAN_DDL
-from marquee.sources.compaction import batch_root, compact, stored_rows
+from marquee.sources.compaction import batch_root, compact, current_rows
 from marquee.sources.parquet_io import write_parquet_safe
 
 BATCHES = "batches"
@@ -69,19 +69,18 @@ def merge_batches(store: str, raw: DataFrame, batch_col: str, load_id: str, conf
     return path
 
 
-def read_store_rows(spark: SparkSession, store: str) -> DataFrame:
-    """Every row that the last compaction kept or a later batch added, with loaded_at."""
-    rows = stored_rows(spark, store, BATCHES)
-    if rows is None:
-        return spark.createDataFrame([], f"{CLEAN_DDL}, loaded_at timestamp")
-    return rows.drop("batch")
+def _current(rows: DataFrame) -> DataFrame:
+    return latest_per_id(rows.drop("batch"))
 
 
 def read_catalog(spark: SparkSession, store: str) -> DataFrame:
     """The current catalog: one row per id, the latest eligible record's values."""
-    return latest_per_id(read_store_rows(spark, store)).select(*CATALOG_COLUMNS)
+    rows = current_rows(spark, store, BATCHES, _current)
+    if rows is None:
+        return spark.createDataFrame([], CLEAN_DDL).select(*CATALOG_COLUMNS)
+    return rows.select(*CATALOG_COLUMNS)
 
 
 def compact_catalog(spark: SparkSession, store: str) -> list[str]:
     """Keep only the latest row per id of all batches; see :func:`marquee.sources.compaction.compact`."""
-    return compact(spark, store, BATCHES, lambda rows: latest_per_id(rows.drop("batch")))
+    return compact(spark, store, BATCHES, _current)

@@ -8,7 +8,8 @@ from marquee.operators.upsert import BATCHES, compact_catalog, merge_batch, read
 from marquee.plans import ingest_queries, jobs
 from marquee.session import new_run_dir, remove_made
 from marquee.sources.parquet_io import path_exists
-from marquee.sources.tables import movie_records
+from marquee.sources.tables import fetch_requests, movie_records, movie_responses
+from marquee.streaming.ingest_stream import compact_records, process_batch, read_rejected, read_typed
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -42,6 +43,34 @@ def test_older_loads_and_stops_after_a_compaction(spark, scratch_dir):
     assert compact_catalog(spark, store) == []
 
 
+def _shuffles(df):
+    return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_replaced_records_are_shuffled(spark, scratch_dir):
+    """Further attempts land after the first ones, so some requests have entries in both batches."""
+    store, ids = os.path.join(scratch_dir, "store"), []
+    responses = movie_responses(spark, D).withColumn("endpoint", F.lit("movie"))
+    for number, part in enumerate(("attempt = 1", "attempt > 1")):
+        process_batch(spark, fetch_requests(spark, D), store, responses.filter(part), number)
+        ids.append({r.request_id for r in spark.read.parquet(os.path.join(store, "typed", f"batch={number:012d}")).select("request_id").collect()})
+    expected = [spark_rows(read(spark, store)) for read in (read_typed, read_rejected)]
+    assert len(compact_records(spark, store)) == 2
+    several = [r.request_id for r in spark.read.parquet(os.path.join(store, "typed-several")).collect()]
+    assert several and sorted(several) == sorted(ids[0] & ids[1])
+    for read, rows in zip((read_typed, read_rejected), expected):
+        assert not _shuffles(read(spark, store))
+        assert_same_rows(spark_rows(read(spark, store)), rows)
+
+
+def test_a_compacted_catalog_is_read_without_a_shuffle(spark, scratch_dir):
+    store = os.path.join(scratch_dir, "store")
+    merge_batch(store, movie_records(spark, D), "all")
+    assert _shuffles(read_catalog(spark, store))
+    compact_catalog(spark, store)
+    assert not _shuffles(read_catalog(spark, store))
+
+
 def test_only_folders_of_own_runs_are_removed(spark, scratch_dir):
     assert not remove_made(spark, scratch_dir) and os.path.isdir(scratch_dir)
     run = new_run_dir(spark, "removal")
